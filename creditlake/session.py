@@ -9,6 +9,7 @@ to a machine-local folder on a cluster.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,12 +42,18 @@ def build_session(master: str | None = None, app_name: str = "creditlake",
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: stored tables and checkpoints must
-    live where every executor (and a restarted driver) can reach them.
+    Stored tables and checkpoints must live where every executor (and a
+    restarted driver) can reach them, so on a cluster an unset folder is an
+    error.  A ``local`` session runs in one process on one machine; there a
+    fresh folder of its own is the shared folder, and it is set on the
+    session for the rest of the run.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="creditlake-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
