@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,11 +62,25 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _code_digest() -> str:
+    """Digest of this library's source, so stored tables never outlive their code."""
+    digest = hashlib.sha1()
+    package = Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*.py")):
+        digest.update(str(path.relative_to(package)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def dataset_root(spark: SparkSession, tables_dir: str, area: str) -> str:
     """Folder for tables derived from one input folder, per job area.
 
-    Different input folders never share derived tables: the folder name
-    carries a short digest of the input path.
+    Different input folders never share derived tables (the folder name
+    carries a digest of the input path), and neither do different versions
+    of the library (a digest of its source).
     """
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/creditlake/{digest}/{area}"
+    return f"{storage_root(spark)}/creditlake/{CODE_DIGEST}/{digest}/{area}"

@@ -17,12 +17,14 @@ def spark():
     builder = SparkSession.builder.master("local[4]").appName("creditlake-tests")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
+    # Tests name their own fresh shared folder rather than the machine default.
+    folder = tempfile.mkdtemp(prefix="creditlake-test-")
     session = (builder.config("spark.sql.shuffle.partitions", "8")
                .config("spark.driver.memory", "4g")
+               .config("spark.checkpoint.dir", folder)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="creditlake-test-"))
+    session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
