@@ -53,13 +53,41 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructTyp
     else:
         merged = latest_events(incoming, key, order)
     staging = f"{path}_staging_{uuid.uuid4().hex}"
+    _swap_in(spark, merged, staging, path, schema)
+
+
+def _swap_in(spark: SparkSession, merged: DataFrame, staging: str, path: str,
+             schema: T.StructType) -> None:
+    """Stage the rewritten buckets, then overwrite exactly those buckets of ``path``."""
     merged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (read_stored(spark, staging, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))
     _remove(spark, staging)
 
 
+def replace_keys(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str,
+                 schema: T.StructType, key: str, buckets: int = BUCKETS) -> None:
+    """Replace every stored row whose ``key`` is in ``keys`` by ``rows``.
+
+    Keys listed in ``keys`` without a new row are removed.  Only the buckets
+    holding the listed keys are read and rewritten.
+    """
+    fresh = rows.select(*[f.name for f in schema.fields]).withColumn(
+        BUCKET_COL, key_bucket(key, buckets))
+    listed = keys.select(key).distinct().withColumn(BUCKET_COL, key_bucket(key, buckets))
+    if _exists(spark, path):
+        touched = listed.select(BUCKET_COL).distinct()
+        kept = (read_stored(spark, path, schema)
+                .join(F.broadcast(touched), BUCKET_COL, "left_semi")
+                .join(listed, [key, BUCKET_COL], "left_anti"))
+        merged = kept.unionByName(fresh)
+    else:
+        merged = fresh
+    staging = f"{path}_staging_{uuid.uuid4().hex}"
+    _swap_in(spark, merged, staging, path, schema)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored table with its bucket column (declared schema, no inference)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
