@@ -62,3 +62,27 @@ def test_increment_twice_changes_nothing(spark, small_dir):
     assert_same(spark.read.parquet(mart_path).drop("_bucket")
                 .select(*[c for c in duck(WAREHOUSE_SQL["mart_portfolio"], small_dir).columns]),
                 duck(WAREHOUSE_SQL["mart_portfolio"], small_dir))
+
+
+def test_score_answers_marks_unknown_customers(spark):
+    from creditlake.streaming import serving
+    scores = spark.createDataFrame(
+        [("c1", "delinquency_scorer", 3, 0.7, 1), ("c2", "delinquency_scorer", 3, 0.2, 0)],
+        "customer_id string, model_name string, version int, probability double, prediction int")
+    requests = spark.createDataFrame(
+        [(1, "c1"), (2, "c9"), (3, "c1"), (4, "c2")], "request_id long, customer_id string")
+    got = {r["request_id"]: (r["found"], r["probability"])
+           for r in serving.score_answers(scores)(requests).collect()}
+    assert got == {1: (True, 0.7), 2: (False, None), 3: (True, 0.7), 4: (True, 0.2)}
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from creditlake.functions.joins import skew_aware_left_join
+    # Made-up requests where one key owns most of the rows.
+    left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)],
+                                 "id long, key string")
+    right = spark.createDataFrame([("hot", 1.0), ("k0", 2.0), ("k3", 3.0)], "key string, v double")
+    got = skew_aware_left_join(left, right, "key", min_rows=10, max_keys=2)
+    plain = left.join(right, "key", "left")
+    assert sorted(map(tuple, got.select("id", "key", "v").collect())) == \
+        sorted(map(tuple, plain.select("id", "key", "v").collect()))
