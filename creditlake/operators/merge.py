@@ -22,6 +22,14 @@ BUCKETS = 64
 BUCKET_COL = "_bucket"
 
 
+def buckets_for(rows: int, rows_per_bucket: int = 500_000) -> int:
+    """A bucket count for a keyed table of about ``rows`` rows (8 to 4096).
+
+    Fix it when the table is created: every later merge must use the same count.
+    """
+    return max(8, min(4096, -(-rows // rows_per_bucket)))
+
+
 def key_bucket(key: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 

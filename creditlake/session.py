@@ -9,7 +9,9 @@ to a machine-local folder on a cluster.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
+import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -40,6 +42,28 @@ def build_session(master: str | None = None, app_name: str = "creditlake",
     return builder.getOrCreate()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python over Arrow batches pickle functions of this
+    package; executors import it from a zip distributed with ``addPyFile``,
+    once per Spark application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    handle, archive = tempfile.mkstemp(prefix="creditlake-", suffix=".zip")
+    with os.fdopen(handle, "wb") as raw, zipfile.ZipFile(raw, "w") as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, str(path.relative_to(package.parent)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -30,7 +30,7 @@ ROLLUP_SCHEMA = T.StructType([
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, events_path: str,
-                rollup_path: str) -> None:
+                rollup_path: str, buckets: int = merge.BUCKETS) -> None:
     """Merge one batch of repayment events and refresh the touched rollups."""
     schema = S.raw_schema(S.REPAYMENTS)
     batch = batch.select(*[f.name for f in schema.fields]).persist()
@@ -41,18 +41,23 @@ def apply_batch(spark: SparkSession, batch: DataFrame, events_path: str,
                     .select("customer_id"))
         touched = touched.unionByName(replaced)
     touched = touched.distinct().checkpoint()
-    merge.upsert(spark, batch, events_path, schema)
+    merge.upsert(spark, batch, events_path, schema, buckets=buckets)
     events = merge.read_table(spark, events_path, schema).join(touched, "customer_id", "left_semi")
     fresh = W.repayment_rollup(W.fact_repayments(events))
-    merge.replace_keys(spark, fresh, touched, rollup_path, ROLLUP_SCHEMA, "customer_id")
+    merge.replace_keys(spark, fresh, touched, rollup_path, ROLLUP_SCHEMA, "customer_id",
+                       buckets=buckets)
     batch.unpersist()
 
 
 def run_rollup_stream(spark: SparkSession, source: DataFrame, events_path: str,
-                      rollup_path: str, checkpoint: str) -> None:
-    """Drain ``source`` (a streaming DataFrame of repayment rows) into the rollup table."""
+                      rollup_path: str, checkpoint: str, buckets: int = merge.BUCKETS) -> None:
+    """Drain ``source`` (a streaming DataFrame of repayment rows) into the rollup table.
+
+    ``buckets`` must stay the same for the life of the two stored tables.
+    """
     query = (source.writeStream
-             .foreachBatch(lambda df, _epoch: apply_batch(spark, df, events_path, rollup_path))
+             .foreachBatch(lambda df, _epoch: apply_batch(spark, df, events_path, rollup_path,
+                                                          buckets))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
