@@ -10,11 +10,11 @@ table that grows with the book but groups it into a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.rounding import round_half_away
-from creditlake.operators.warehouse import DELINQUENT_GRADES, LOSS_GIVEN_DEFAULT
+from creditlake.operators.warehouse import DELINQUENT_GRADES, LOSS_GIVEN_DEFAULT, dpd_bucket
 
 # Fixed assessment of each risk grade.
 GRADE_ASSESSMENTS = {
@@ -269,3 +269,24 @@ def orphan_events(repayments: DataFrame, signals: DataFrame,
                      .select(F.lit(name).alias("table_name"), "customer_id",
                              "events", "first_ts", "last_ts"))
     return parts[0].unionByName(parts[1])
+
+
+def roll_rates(repayments: DataFrame) -> DataFrame:
+    """Share of instalments moving between DPD buckets from one instalment to the next.
+
+    Instalments of a loan are ordered by due date (then payment time and
+    event id); each consecutive pair is one transition from the earlier
+    instalment's bucket to the later one's.  The window runs per loan, whose
+    instalments are few even when one borrower holds many loans.
+    """
+    order = Window.partitionBy("loan_id").orderBy("emi_due_date", "timestamp", "event_id")
+    pairs = (repayments.where(F.col("loan_id").isNotNull())
+             .select("loan_id", "emi_due_date", "timestamp", "event_id",
+                     dpd_bucket(F.col("days_past_due")).alias("to_bucket"))
+             .withColumn("from_bucket", F.lag("to_bucket").over(order))
+             .where(F.col("from_bucket").isNotNull()))
+    counts = pairs.groupBy("from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("transitions"))
+    # At most 4 x 4 rows remain: the share window runs over a bounded table.
+    per_from = Window.partitionBy("from_bucket")
+    return (counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(per_from))
+            .orderBy("from_bucket", "to_bucket"))

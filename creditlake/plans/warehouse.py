@@ -157,6 +157,11 @@ def product_tenure_profitability(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.product_tenure_profitability(mart(spark, tables_dir))
 
 
+def roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DPD-bucket transitions between consecutive instalments of each loan."""
+    return reports.roll_rates(deduped_tables(spark, tables_dir)[S.REPAYMENTS])
+
+
 def findings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade, channel and cohort reports from one scan of the stored mart."""
     return reports.findings_report(stored_mart(spark, tables_dir))

@@ -281,6 +281,23 @@ FROM mart WHERE cohort_quarter IN ('2025-Q1', '2025-Q4', '2026-Q1', '2026-Q2')
 GROUP BY cohort_quarter
 """
 
+ROLL_RATES_SQL = _with(KEPT_EVENTS_CTES) + """,
+buckets AS (
+  SELECT loan_id, emi_due_date, "timestamp", event_id,
+         CASE WHEN days_past_due = 0 THEN 'on_time' WHEN days_past_due <= 30 THEN 'dpd_1_30'
+              WHEN days_past_due <= 60 THEN 'dpd_31_60' ELSE 'dpd_60_plus' END AS to_bucket
+  FROM kept_repayments WHERE loan_id IS NOT NULL),
+pairs AS (
+  SELECT lag(to_bucket) OVER (PARTITION BY loan_id
+                              ORDER BY emi_due_date, "timestamp", event_id) AS from_bucket,
+         to_bucket
+  FROM buckets)
+SELECT from_bucket, to_bucket, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_bucket) AS share
+FROM pairs WHERE from_bucket IS NOT NULL GROUP BY from_bucket, to_bucket
+ORDER BY from_bucket, to_bucket
+"""
+
 # Query name -> reference SQL, for the tests.
 WAREHOUSE_SQL = {
     "dedupe_raw_events": DEDUPE_RAW_EVENTS_SQL,
@@ -304,4 +321,5 @@ WAREHOUSE_SQL = {
     "policy_impact": POLICY_IMPACT_SQL,
     "product_tenure_profitability": PRODUCT_TENURE_PROFITABILITY_SQL,
     "findings_report": FINDINGS_REPORT_SQL,
+    "roll_rates": ROLL_RATES_SQL,
 }
