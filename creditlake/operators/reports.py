@@ -290,3 +290,44 @@ def roll_rates(repayments: DataFrame) -> DataFrame:
     per_from = Window.partitionBy("from_bucket")
     return (counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(per_from))
             .orderBy("from_bucket", "to_bucket"))
+
+
+def vintage_curve(dim: DataFrame, repayments: DataFrame, dpd_threshold: int = 30) -> DataFrame:
+    """Cumulative share of each cohort past ``dpd_threshold`` days by month on book.
+
+    A customer's month on book for an instalment is the whole months from the
+    customer's first origination date to the instalment's due date, never
+    below 0; a month runs to the same day of the next month, or to its last
+    day when both dates are month ends (31 May to 30 June is one month).  ``delinquent`` counts customers whose first instalment past the
+    threshold falls at or before that month; ``customers`` counts the cohort's
+    applicants with a valid origination date.  Rows run from month 0 to the
+    book's latest month on book for every cohort.
+    """
+    start = F.try_to_date(F.col("origination_date"))
+    cohorts = (dim.where(start.isNotNull())
+               .select("customer_id", start.alias("start"),
+                       F.concat_ws("", F.year(start).cast("string"), F.lit("-Q"),
+                                   F.quarter(start).cast("string")).alias("cohort_quarter")))
+    mob = F.greatest(F.floor(F.months_between(F.col("emi_due_date"), F.col("start"))),
+                     F.lit(0)).cast("int")
+    events = repayments.select("customer_id", "emi_due_date", "days_past_due") \
+        .join(cohorts, "customer_id").withColumn("mob", mob)
+    first_bad = (events.where(F.col("days_past_due") > dpd_threshold)
+                 .groupBy("customer_id").agg(F.min("mob").alias("first_bad")))
+    horizon = events.agg(F.max("mob")).first()[0] or 0
+    sizes = cohorts.groupBy("cohort_quarter").agg(F.count(F.lit(1)).alias("customers"))
+    bad = (cohorts.join(first_bad, "customer_id")
+           .groupBy("cohort_quarter", F.col("first_bad").alias("month_on_book"))
+           .agg(F.count(F.lit(1)).alias("new_bad")))
+    # Cohorts x months on book: a few hundred rows whatever the book's size.
+    grid = sizes.select("cohort_quarter", "customers",
+                        F.explode(F.sequence(F.lit(0), F.lit(int(horizon))))
+                        .alias("month_on_book"))
+    upto = Window.partitionBy("cohort_quarter").orderBy("month_on_book") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    return (grid.join(bad, ["cohort_quarter", "month_on_book"], "left")
+            .withColumn("delinquent", F.sum(F.coalesce(F.col("new_bad"), F.lit(0))).over(upto)
+                        .cast("long"))
+            .select("cohort_quarter", F.col("month_on_book").cast("int"), "customers",
+                    "delinquent", (F.col("delinquent") / F.col("customers")).alias("rate"))
+            .orderBy("cohort_quarter", "month_on_book"))

@@ -162,6 +162,12 @@ def roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.roll_rates(deduped_tables(spark, tables_dir)[S.REPAYMENTS])
 
 
+def vintage_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative 30+ DPD rate of each origination cohort by month on book."""
+    t = deduped_tables(spark, tables_dir)
+    return reports.vintage_curve(W.dim_customers(t[S.APPLICATIONS]), t[S.REPAYMENTS])
+
+
 def findings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade, channel and cohort reports from one scan of the stored mart."""
     return reports.findings_report(stored_mart(spark, tables_dir))

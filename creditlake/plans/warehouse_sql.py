@@ -298,6 +298,36 @@ FROM pairs WHERE from_bucket IS NOT NULL GROUP BY from_bucket, to_bucket
 ORDER BY from_bucket, to_bucket
 """
 
+VINTAGE_CURVE_SQL = _with(KEPT_EVENTS_CTES, DIM_CUSTOMERS_CTE) + """,
+cohorts AS (
+  SELECT customer_id, try_cast(origination_date AS DATE) AS start,
+         CAST(year(try_cast(origination_date AS DATE)) AS VARCHAR) || '-Q'
+           || CAST(quarter(try_cast(origination_date AS DATE)) AS VARCHAR) AS cohort_quarter
+  FROM dim WHERE try_cast(origination_date AS DATE) IS NOT NULL),
+events AS (
+  SELECT r.customer_id, r.days_past_due, c.cohort_quarter,
+         greatest(CAST(floor(datediff('month', c.start, r.emi_due_date)
+              - CASE WHEN day(r.emi_due_date) < day(c.start)
+                      AND NOT (CAST(r.emi_due_date AS DATE) = last_day(r.emi_due_date)
+                               AND c.start = last_day(c.start)) THEN 1 ELSE 0 END)
+              AS INTEGER), 0)
+           AS mob
+  FROM kept_repayments r JOIN cohorts c USING (customer_id)),
+first_bad AS (
+  SELECT customer_id, cohort_quarter, min(mob) AS first_bad
+  FROM events WHERE days_past_due > 30 GROUP BY customer_id, cohort_quarter),
+sizes AS (SELECT cohort_quarter, count(*) AS customers FROM cohorts GROUP BY cohort_quarter),
+grid AS (
+  SELECT cohort_quarter, customers, m AS month_on_book
+  FROM sizes, range(0, (SELECT coalesce(max(mob), 0) + 1 FROM events)) t(m))
+SELECT g.cohort_quarter, CAST(g.month_on_book AS INTEGER) AS month_on_book, g.customers,
+       CAST((SELECT count(*) FROM first_bad b WHERE b.cohort_quarter = g.cohort_quarter
+             AND b.first_bad <= g.month_on_book) AS BIGINT) AS delinquent,
+       (SELECT count(*) FROM first_bad b WHERE b.cohort_quarter = g.cohort_quarter
+             AND b.first_bad <= g.month_on_book) / g.customers AS rate
+FROM grid g ORDER BY 1, 2
+"""
+
 # Query name -> reference SQL, for the tests.
 WAREHOUSE_SQL = {
     "dedupe_raw_events": DEDUPE_RAW_EVENTS_SQL,
@@ -322,4 +352,5 @@ WAREHOUSE_SQL = {
     "product_tenure_profitability": PRODUCT_TENURE_PROFITABILITY_SQL,
     "findings_report": FINDINGS_REPORT_SQL,
     "roll_rates": ROLL_RATES_SQL,
+    "vintage_curve": VINTAGE_CURVE_SQL,
 }

@@ -8,7 +8,7 @@ LAZY = ["dim_customers", "fact_repayments", "repayment_rollup", "behavior_rollup
         "cohort_quarter", "delinquency_label", "risk_adjusted_return", "customer_ltv",
         "mart_portfolio", "mart_portfolio_fanout", "orphan_events", "portfolio_summary",
         "grade_segmentation", "channel_economics", "cohort_vintage", "portfolio_kpis",
-        "policy_impact", "product_tenure_profitability", "roll_rates"]
+        "policy_impact", "product_tenure_profitability", "roll_rates", "vintage_curve"]
 
 
 @pytest.mark.parametrize("name", LAZY)
