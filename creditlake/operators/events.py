@@ -46,11 +46,19 @@ def _try_ts(text: Column) -> Column:
     return text.try_cast(T.TimestampNTZType())
 
 
-def _type_ok(kind: T.DataType, name: str, field: Column) -> Column:
-    """Whether a present field has the JSON type its schema field needs."""
-    typ = _json_type(field)
+def _field_columns(topic: str) -> list[Column]:
+    """Each field of the topic's schema as a variant (``_v_F``) and its JSON type (``_t_F``)."""
+    cols = []
+    for f in S.EVENT_HEADER + S.PAYLOAD_FIELDS[topic]:
+        field = _field(F.col("payload"), f.name)
+        cols += [field.alias(f"_v_{f.name}"), _json_type(field).alias(f"_t_{f.name}")]
+    return cols
+
+
+def _type_ok_cols(kind: T.DataType, name: str) -> Column:
+    typ = F.col(f"_t_{name}")
     if name in TIMESTAMP_FIELDS:
-        text = F.try_variant_get(field, "$", "string")
+        text = F.try_variant_get(F.col(f"_v_{name}"), "$", "string")
         return (typ == "STRING") & _try_ts(text).isNotNull()
     if isinstance(kind, T.LongType):
         return typ.isin(*INTEGER_TYPES)
@@ -65,50 +73,54 @@ def _type_ok(kind: T.DataType, name: str, field: Column) -> Column:
     return typ == "STRING"
 
 
-def _absent(field: Column) -> Column:
-    return field.isNull() | F.is_variant_null(field)
-
-
-def topic_reasons(v: Column, topic: str) -> Column:
-    """Sorted reasons (possibly empty) for a parsed JSON object of ``topic``."""
+def topic_reasons(topic: str) -> Column:
+    """Sorted reasons (possibly empty) over the columns of ``_field_columns``."""
     parts = []
-    for f in S.EVENT_HEADER:
-        field = _field(v, f.name)
-        parts.append(F.when(~_absent(field) & ~_type_ok(f.dataType, f.name, field),
-                            F.lit(f"type:{f.name}")))
-    for f in S.PAYLOAD_FIELDS[topic]:
-        field = _field(v, f.name)
-        parts.append(F.when(_absent(field), F.lit(f"missing:{f.name}")))
-        parts.append(F.when(~_absent(field) & ~_type_ok(f.dataType, f.name, field),
+    for f in S.EVENT_HEADER + S.PAYLOAD_FIELDS[topic]:
+        absent = F.col(f"_t_{f.name}").isNull() | (F.col(f"_t_{f.name}") == "VOID")
+        if f not in S.EVENT_HEADER:
+            parts.append(F.when(absent, F.lit(f"missing:{f.name}")))
+        parts.append(F.when(~absent & ~_type_ok_cols(f.dataType, f.name),
                             F.lit(f"type:{f.name}")))
         if f.name in S.ENUM_DOMAINS:
-            text = F.try_variant_get(field, "$", "string")
-            parts.append(F.when(~_absent(field) & (_json_type(field) == "STRING")
+            text = F.try_variant_get(F.col(f"_v_{f.name}"), "$", "string")
+            parts.append(F.when(~absent & (F.col(f"_t_{f.name}") == "STRING")
                                 & ~text.isin(*S.ENUM_DOMAINS[f.name]),
                                 F.lit(f"domain:{f.name}")))
     return F.array_sort(F.array_compact(F.array(*parts)))
 
 
+def _judge_topic(lines: DataFrame, topic: str) -> DataFrame:
+    parsed = (lines.withColumn("_text", trimmed(F.col("line")))
+              .where(F.length("_text") > 0)
+              .withColumn("payload", F.try_parse_json("_text")))
+    is_object = F.coalesce(_json_type(F.col("payload")).startswith("OBJECT"), F.lit(False))
+    fields = parsed.select("*", *_field_columns(topic))
+    reasons = F.when(~is_object, F.array(F.lit("malformed_json"))).otherwise(topic_reasons(topic))
+    helper = [c for c in fields.columns if c.startswith("_v_") or c.startswith("_t_")]
+    judged = (fields.withColumn("reasons", reasons)
+              .withColumn("valid", F.size("reasons") == 0)
+              .drop("_text", *helper))
+    # Later filters on ``valid`` would otherwise be pushed below this
+    # projection and repeat the JSON parse inside every field check; a filter
+    # cannot pass a generator, so each line is parsed exactly once.
+    return judged.select(F.inline(F.array(F.struct(*judged.columns))))
+
+
 def judge_lines(lines: DataFrame, topic: str | None = None) -> DataFrame:
     """Add ``payload`` (parsed line), ``valid`` and ``reasons`` to non-blank lines.
 
     ``lines`` needs a ``line`` column and, unless ``topic`` is given, a
-    ``topic`` column naming each line's topic.  Blank lines are dropped.
+    ``topic`` column naming each line's topic; lines of other topics are
+    dropped.  Blank lines are dropped.
     """
-    text = trimmed(F.col("line"))
-    out = lines.withColumn("_text", text).where(F.length("_text") > 0)
-    out = out.withColumn("payload", F.try_parse_json("_text"))
-    is_object = F.coalesce(_json_type(F.col("payload")).startswith("OBJECT"), F.lit(False))
-    topic_col = F.lit(topic) if topic else F.col("topic")
-    reasons = None
-    for t in S.RAW_TABLES:
-        r = topic_reasons(F.col("payload"), t)
-        reasons = (F.when(topic_col == t, r) if reasons is None
-                   else reasons.when(topic_col == t, r))
-    reasons = F.when(~is_object, F.array(F.lit("malformed_json"))).otherwise(reasons)
-    return (out.withColumn("reasons", reasons)
-            .withColumn("valid", F.size("reasons") == 0)
-            .drop("_text"))
+    if topic:
+        return _judge_topic(lines, topic)
+    parts = [_judge_topic(lines.where(F.col("topic") == t), t) for t in S.RAW_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def landed_rows(judged: DataFrame, topic: str) -> DataFrame:
