@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake.operators.dedupe import latest_events
+from creditlake.sources.tables import path_exists, remove_path
 
 BUCKETS = 64
 BUCKET_COL = "_bucket"
@@ -34,26 +35,13 @@ def key_bucket(key: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
            key: str = "event_id", order: str = "timestamp",
            buckets: int = BUCKETS) -> None:
     """Merge ``batch`` into the table at ``path``: one row per key, latest ``order``."""
     incoming = batch.select(*[f.name for f in schema.fields]).withColumn(
         BUCKET_COL, key_bucket(key, buckets))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = incoming.select(BUCKET_COL).distinct()
         stored = read_stored(spark, path, schema)
         stored = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
@@ -71,7 +59,7 @@ def _swap_in(spark: SparkSession, merged: DataFrame, staging: str, path: str,
     (read_stored(spark, staging, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))
-    _remove(spark, staging)
+    remove_path(spark, staging)
 
 
 def replace_keys(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str,
@@ -84,7 +72,7 @@ def replace_keys(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: st
     fresh = rows.select(*[f.name for f in schema.fields]).withColumn(
         BUCKET_COL, key_bucket(key, buckets))
     listed = keys.select(key).distinct().withColumn(BUCKET_COL, key_bucket(key, buckets))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = listed.select(BUCKET_COL).distinct()
         kept = (read_stored(spark, path, schema)
                 .join(F.broadcast(touched), BUCKET_COL, "left_semi")

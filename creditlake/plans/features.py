@@ -73,11 +73,9 @@ def stored_groups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Stored feature groups and master table, building them when absent."""
     root = _root(spark, tables_dir)
     names = list(FE.GROUPS) + ["master_features"]
-    try:
-        return {n: T.load_table(spark, f"{root}/{n}") for n in names}
-    except Exception:  # not built yet
+    if not all(T.path_exists(spark, f"{root}/{n}/_SUCCESS") for n in names):
         run_feature_job(spark, tables_dir)
-        return {n: T.load_table(spark, f"{root}/{n}") for n in names}
+    return {n: T.load_table(spark, f"{root}/{n}") for n in names}
 
 
 def offline_features(spark: SparkSession, tables_dir: str, groups=None,

@@ -121,10 +121,9 @@ def build_warehouse(spark: SparkSession, tables_dir: str, fanout: bool = False)
 def stored_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored mart of this input folder, building it when absent."""
     path = mart_path(spark, tables_dir)
-    try:
+    if T.path_exists(spark, f"{path}/_SUCCESS"):
         return T.load_table(spark, path)
-    except Exception:  # not built yet
-        return build_warehouse(spark, tables_dir)
+    return build_warehouse(spark, tables_dir)
 
 
 # Reports over the mart ------------------------------------------------------

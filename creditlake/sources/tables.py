@@ -13,6 +13,24 @@ from pyspark.sql import types as T
 from creditlake.sources import schemas as S
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (staging folders only)."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

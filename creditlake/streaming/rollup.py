@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from creditlake.operators import merge
 from creditlake.operators import warehouse as W
 from creditlake.sources import schemas as S
+from creditlake.sources.tables import path_exists
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("total_emis", T.LongType()),
@@ -35,7 +36,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, events_path: str,
     schema = S.raw_schema(S.REPAYMENTS)
     batch = batch.select(*[f.name for f in schema.fields]).persist()
     touched = batch.select("customer_id")
-    if merge._exists(spark, events_path):
+    if path_exists(spark, events_path):
         replaced = (merge.read_table(spark, events_path, schema)
                     .join(batch.select("event_id").distinct(), "event_id", "left_semi")
                     .select("customer_id"))
