@@ -63,6 +63,15 @@ def run_feature_job(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bo
     return stored, Q.gate_passed(stored)
 
 
+def stored_report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bool]:
+    """The stored quality report and gate verdict, running the feature job when absent."""
+    path = f"{_root(spark, tables_dir)}/validation_report"
+    if T.path_exists(spark, f"{path}/_SUCCESS"):
+        report = T.load_table(spark, path)
+        return report, Q.gate_passed(report)
+    return run_feature_job(spark, tables_dir)
+
+
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature job returning its quality report (the gate verdict is in the rows)."""
     report, _ = run_feature_job(spark, tables_dir)
