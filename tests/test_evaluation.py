@@ -30,6 +30,7 @@ def test_approx_auc_within_tolerance(spark, mid_dir):
 
 
 def test_golden_metrics(spark):
+    # Made-up scores and labels with a hand-computed AUC of 5/6.
     rows = [(1, s, y) for s, y in [(0.9, 1), (0.6, 1), (0.6, 0), (0.4, 1), (0.3, 0), (0.1, 0)]]
     scored = spark.createDataFrame(rows, "run_id long, score double, label int").withColumn(
         "prediction", (F.col("score") > 0.5).cast("int"))
@@ -43,6 +44,7 @@ def test_golden_metrics(spark):
 
 
 def test_promotion_edges(spark):
+    # Made-up run metrics on both sides of the promotion bar.
     metrics = spark.createDataFrame(
         [(1, "m", 1, 10, 0.7499, 0.4998, 0.0, 0.0, 0.0),
          (2, "m", 2, 10, 0.75, 0.5, 0.0, 0.0, 0.0),

@@ -56,6 +56,7 @@ def test_threshold_edges(spark):
 
 
 def test_checks_fail_when_violated(spark):
+    # Made-up feature rows for the test, each breaking some checks.
     bad = spark.createDataFrame(
         [("c1", None, -1.0, 2.0, 0, 9, 2), ("c1", 1200.0, 0.0, None, 6, 0, 1)],
         "customer_id string, credit_score_proxy double, avg_dpd double, "

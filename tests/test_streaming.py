@@ -66,6 +66,7 @@ def test_increment_twice_changes_nothing(spark, small_dir):
 
 def test_score_answers_marks_unknown_customers(spark):
     from creditlake.streaming import serving
+    # Made-up champion scores and requests for the test.
     scores = spark.createDataFrame(
         [("c1", "delinquency_scorer", 3, 0.7, 1), ("c2", "delinquency_scorer", 3, 0.2, 0)],
         "customer_id string, model_name string, version int, probability double, prediction int")

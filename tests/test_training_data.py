@@ -15,6 +15,7 @@ def test_matches_reference_sql(spark, mid_dir, name):
 
 
 def test_impute_fills_injected_nulls(spark):
+    # Made-up master rows with nulls injected for the test.
     df = spark.createDataFrame(
         [("a", None, 1.0, 3), ("b", 2.0, None, None), ("c", 4.0, 5.0, 1), ("d", 8.0, None, 2)],
         "customer_id string, avg_balance double, stress_score double, missed_bills long")
@@ -126,6 +127,7 @@ def test_smote_approx_neighbour_quality(spark, mid_dir):
 
 
 def test_smote_rejects_tiny_minority(spark):
+    # Made-up training rows with a three-row minority.
     rows = [(f"c{i}", float(i), 1 if i < 3 else 0) for i in range(20)]
     df = spark.createDataFrame(rows, "customer_id string, f double, label int")
     with pytest.raises(ValueError):
