@@ -25,7 +25,6 @@ from creditlake.sources import schemas as S
 INTEGER_TYPES = ["BIGINT"]
 NUMBER_PREFIXES = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL")
 TIMESTAMP_FIELDS = {"timestamp", "emi_due_date"}
-DEFAULTED = ("event_id", "event_type", "timestamp")
 
 
 def trimmed(line: Column) -> Column:

@@ -13,7 +13,6 @@ on event-time order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake.operators import merge
