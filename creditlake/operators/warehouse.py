@@ -208,3 +208,26 @@ def build_mart(applications: DataFrame, repayments: DataFrame, signals: DataFram
         repayment_rollup(fact_repayments(repayments)),
         behavior_rollup(signals, with_snapshots=fanout),
         fanout=fanout, **policy)
+
+
+def loan_mart(fact: DataFrame) -> DataFrame:
+    """One row per loan from payment-fact rows that carry a loan id.
+
+    Grouping by loan keeps every group small even when one borrower holds
+    many loans; ``is_delinquent`` marks loans whose worst days past due
+    exceed the book's threshold.
+    """
+    return (fact.where(F.col("loan_id").isNotNull())
+            .groupBy("loan_id").agg(
+                F.max("customer_id").alias("customer_id"),
+                F.count(F.lit(1)).alias("instalments"),
+                F.min("repayment_date").alias("first_payment_date"),
+                F.max("repayment_date").alias("last_payment_date"),
+                F.avg("days_past_due").alias("avg_dpd"),
+                F.max("days_past_due").alias("max_dpd"),
+                F.count_if(F.col("dpd_bucket") != "on_time").alias("delinquent_instalments"),
+                F.coalesce(F.sum("shortfall"), F.lit(0.0)).alias("total_shortfall"),
+                (F.count_if(F.coalesce(F.col("is_partial"), F.lit(False))).cast("double")
+                 / F.count(F.lit(1)).cast("double")).alias("partial_payment_rate"))
+            .withColumn("is_delinquent",
+                        (F.coalesce(F.col("max_dpd"), F.lit(0)) > DELINQUENT_DPD).cast("int")))

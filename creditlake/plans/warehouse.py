@@ -83,6 +83,11 @@ def customer_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart(spark, tables_dir).select("customer_id", "customer_ltv_proxy")
 
 
+def loan_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-loan repayment behaviour, beside the per-customer mart."""
+    return W.loan_mart(fact_repayments(spark, tables_dir))
+
+
 def orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = deduped_tables(spark, tables_dir)
     return reports.orphan_events(t[S.REPAYMENTS], t[S.SIGNALS], t[S.APPLICATIONS])

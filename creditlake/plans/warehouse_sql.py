@@ -328,6 +328,18 @@ SELECT g.cohort_quarter, CAST(g.month_on_book AS INTEGER) AS month_on_book, g.cu
 FROM grid g ORDER BY 1, 2
 """
 
+LOAN_MART_SQL = _with(KEPT_EVENTS_CTES, FACT_CTE) + """
+SELECT loan_id, max(customer_id) AS customer_id, count(*) AS instalments,
+       min(repayment_date) AS first_payment_date, max(repayment_date) AS last_payment_date,
+       avg(days_past_due) AS avg_dpd, max(days_past_due) AS max_dpd,
+       count(CASE WHEN dpd_bucket <> 'on_time' THEN 1 END) AS delinquent_instalments,
+       coalesce(sum(shortfall), 0.0) AS total_shortfall,
+       CAST(count_if(coalesce(is_partial, false)) AS DOUBLE) / CAST(count(*) AS DOUBLE)
+         AS partial_payment_rate,
+       CAST(coalesce(max(days_past_due), 0) > 30 AS INTEGER) AS is_delinquent
+FROM fact WHERE loan_id IS NOT NULL GROUP BY loan_id
+"""
+
 # Query name -> reference SQL, for the tests.
 WAREHOUSE_SQL = {
     "dedupe_raw_events": DEDUPE_RAW_EVENTS_SQL,
@@ -353,4 +365,5 @@ WAREHOUSE_SQL = {
     "findings_report": FINDINGS_REPORT_SQL,
     "roll_rates": ROLL_RATES_SQL,
     "vintage_curve": VINTAGE_CURVE_SQL,
+    "loan_mart": LOAN_MART_SQL,
 }

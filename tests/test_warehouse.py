@@ -8,7 +8,7 @@ LAZY = ["dim_customers", "fact_repayments", "repayment_rollup", "behavior_rollup
         "cohort_quarter", "delinquency_label", "risk_adjusted_return", "customer_ltv",
         "mart_portfolio", "mart_portfolio_fanout", "orphan_events", "portfolio_summary",
         "grade_segmentation", "channel_economics", "cohort_vintage", "portfolio_kpis",
-        "policy_impact", "product_tenure_profitability", "roll_rates", "vintage_curve"]
+        "policy_impact", "product_tenure_profitability", "roll_rates", "vintage_curve", "loan_mart"]
 
 
 @pytest.mark.parametrize("name", LAZY)
@@ -17,7 +17,8 @@ def test_matches_reference_sql(spark, mid_dir, name):
 
 
 @pytest.mark.parametrize("name", ["mart_portfolio", "orphan_events", "grade_segmentation",
-                                  "channel_economics", "policy_impact", "roll_rates"])
+                                  "channel_economics", "policy_impact", "roll_rates",
+                                  "loan_mart"])
 def test_odd_tables(spark, odd_dir, name):
     assert_same(getattr(warehouse, name)(spark, odd_dir), duck(WAREHOUSE_SQL[name], odd_dir))
 
