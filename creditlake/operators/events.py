@@ -140,6 +140,10 @@ def landed_rows(judged: DataFrame, topic: str) -> DataFrame:
         else:
             payload.append(F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString())
                            .alias(f.name))
-    rows = judged.where("valid").select(*header, *payload)
-    return rows.select("*", F.date_format("timestamp", "yyyy").alias("year"),
-                       F.date_format("timestamp", "MM").alias("month"))
+    return add_partition_columns(judged.where("valid").select(*header, *payload))
+
+
+def add_partition_columns(events: DataFrame) -> DataFrame:
+    """String ``year`` and zero-padded ``month`` of each event's timestamp."""
+    return events.select("*", F.date_format("timestamp", "yyyy").alias("year"),
+                         F.date_format("timestamp", "MM").alias("month"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.sources import schemas as S
+from creditlake.sources.tables import path_exists
 
 # ISO text with six fraction digits and no zone, as topic files carry it.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -25,6 +26,19 @@ def topic_file_stream(spark: SparkSession, topic_dir: str,
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """Batch read of a topic folder: (file_name, line) of every non-blank line.
+
+    A missing folder is an empty topic, not an error.
+    """
+    schema = "file_name string, line string"
+    if not path_exists(spark, topic_dir):
+        return spark.createDataFrame([], schema)
+    lines = spark.read.text(topic_dir).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return lines.where(F.length(F.regexp_replace("line", r"(?U)^\s+|\s+$", "")) > 0)
+
+
 def topic_lines_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """Stream of a landed-lines table (one row per physical line), one topic."""
     stream = (spark.readStream.schema(S.TOPIC_LINES_SCHEMA)

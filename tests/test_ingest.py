@@ -186,3 +186,20 @@ def test_upsert_is_order_free_and_idempotent(spark, mid_dir):
     merge.upsert(spark, a, path, schema)
     got = merge.read_table(spark, path, schema)
     assert_same(got, duck(INGEST_SQL["upsert_repayment_corrections"], mid_dir))
+
+
+def test_read_topic_skips_blank_lines_and_missing_folders(spark, tmp_path):
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    # Made-up topic file for the test: two events around blank lines.
+    (folder / "part-0.jsonl").write_text('{"a": 1}\n\n   \t\n{"a": 2}\n')
+    lines = topics.read_topic(spark, str(folder)).collect()
+    assert sorted(r["line"] for r in lines) == ['{"a": 1}', '{"a": 2}']
+    assert topics.read_topic(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_partition_columns_are_padded_strings(spark):
+    from datetime import datetime
+    df = spark.createDataFrame([(datetime(2026, 3, 5, 1, 2, 3),)], "timestamp timestamp_ntz")
+    row = E.add_partition_columns(df).first()
+    assert (row["year"], row["month"]) == ("2026", "03")
