@@ -65,23 +65,36 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = last
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end byte of every word of a block, and each row's first word (n + 1, from 0)."""
-    if not len(data):
+def word_spans(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of ``inside`` bytes, none across rows, and each row's first run (n + 1, from 0)."""
+    if not len(inside):
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none, np.zeros(len(ends), np.int64)
-    _Tables.grow(len(data) + 1)
-    inside = ~_WHITE[data]
-    cut = np.zeros(len(data) + 1, bool)
+        return none, none, np.zeros(len(ends), np.int64)
+    cut = np.zeros(len(inside) + 1, bool)
     cut[ends] = True
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     stops[:-1] &= ~inside[1:] | cut[1:-1]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _Tables.up[:len(data)], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * _Tables.down[starts])
-    return hashes, starts, stops, np.searchsorted(starts, ends)
+    return starts, stops, np.searchsorted(starts, ends)
+
+
+class SpanHasher:
+    """Hashes of any spans of one block's bytes."""
+
+    def __init__(self, data: np.ndarray):
+        _Tables.grow(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * _Tables.up[:len(data)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self.sums[stops] - self.sums[starts]) * _Tables.down[starts])
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end byte of every word of a block, and each row's first word (n + 1, from 0)."""
+    starts, stops, first = word_spans(~_WHITE[data], ends)
+    return SpanHasher(data)(starts, stops), starts, stops, first
 
 
 def shingle_hashes(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
