@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm.recurrent import RecurrentClassifier
-from creditlake.llm.words import SpanHasher, text_blocks, word_spans
+from creditlake.llm.words import text_blocks, token_spans
 from creditlake.session import ship_package
 
 #: Labelled documents of each class that the network is trained on, at most.
@@ -33,15 +33,12 @@ TOXIC_FROM = 0.7
 BATCH, LEAST_STEPS = 256, 150
 UNITS = 6
 
-_LETTER = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-
 
 def token_units(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per block of texts: table slots of every token's word and characters (tokens, units), and rows' first tokens."""
     for _, data, ends in text_blocks(texts):
-        starts, stops, first = word_spans(_LETTER[data], ends)
-        hashed, units = SpanHasher(_LOWER[data]), np.empty((len(starts), UNITS), np.int32)
+        hashed, starts, stops, first = token_spans(data, ends)
+        units = np.empty((len(starts), UNITS), np.int32)
         spans = [(starts, stops), *((starts, np.minimum(starts + k, stops)) for k in (3, 4, 5, 6)),
                  (np.maximum(stops - 4, starts), stops)]
         for i, (a, b) in enumerate(spans):

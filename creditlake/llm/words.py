@@ -116,3 +116,17 @@ def text_shingles(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]
         words, _, _, first = word_hashes(data, ends)
         for start, end in zip(first[:-1], first[1:], strict=True):
             yield shingle_hashes(words[start:end], size)
+
+
+_LETTER = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
+
+def token_spans(data: np.ndarray, ends: np.ndarray) -> tuple[SpanHasher, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a block without punctuation, and a hasher that ignores the case of A to Z.
+
+    A token is a run of ASCII letters and digits and of any other characters
+    beyond ASCII. Gives the hasher, starts, ends and each row's first token.
+    """
+    starts, stops, first = word_spans(_LETTER[data], ends)
+    return SpanHasher(_LOWER[data]), starts, stops, first
