@@ -30,10 +30,15 @@ ITEMS = 1_000
 HALF = 16
 #: Dimensions of the latent space, at most; items within this number stay exact.
 RANK = 256
+#: Weight of the benchmark's items in the latent space against the whole corpus.
+EMPHASIS = 1_000
 #: A word in more than this share of the documents does not enter the vectors.
-COMMON = 0.2
+COMMON = 0.35
 #: Cosine from which a window is compared word by word.
-COSINE = 0.4
+COSINE = 0.5
+#: Weight of a word outside the benchmark against that of the benchmark's mean word.
+#: Low, so that the text around a short item does not hide it.
+FOREIGN = 0.4
 #: Share of an item's words that a leak repeats in order, and the share that is enough along with the answer.
 SHARED, SHARED_WITH_ANSWER = 0.6, 0.45
 #: An answer shorter than this proves nothing.
@@ -161,8 +166,8 @@ def latent_basis(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
     """Leading right singular vectors (words, rank) of the TF-IDF matrix of all passages.
 
     One pass multiplies the passages' Gram matrix by a random test matrix; each
-    task adds up its own passages first. The benchmark's passages enter with the
-    weight of the whole corpus. The Nystrom formula turns the product into
+    task adds up its own passages first. The benchmark's items enter with
+    ``EMPHASIS`` times the weight of the whole corpus, so none is crowded out. The Nystrom formula turns the product into
     singular vectors on the driver, which holds words x rank numbers.
     """
     size = len(weights)
@@ -207,8 +212,10 @@ def latent_basis(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
     schema = "word long, row binary"
     for word, row in words.mapInArrow(gather, schema).repartition("word").mapInArrow(add, schema).collect():
         sketch[word] = np.frombuffer(row, "<f4")
-    own = product(items.words).astype(np.float64)
-    sketch += own * max(1.0, 10 * np.linalg.norm(sketch) / max(np.linalg.norm(own), 1e-9))
+    own = np.zeros((size, rank))
+    for item in items.words:
+        np.add.at(own, item, weights[item, None] * (test[item] * weights[item, None]).sum(axis=0))
+    sketch += own * max(1.0, EMPHASIS * np.linalg.norm(sketch) / max(np.linalg.norm(own), 1e-9))
     core = test.T.astype(np.float64) @ sketch
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > values.max() * 1e-7
@@ -308,8 +315,7 @@ def _search_block(docs: DataFrame, items: Items, item_type: str) -> DataFrame:
     counts, texts = document_frequencies(words, len(items.vocabulary))
     weights = np.log((texts + 1) / (counts + 1)).astype(np.float32)
     weights[counts > COMMON * max(texts, 10)] = 0
-    # Words outside the benchmark weigh as its mean word.
-    weights[0] = weights[1:][weights[1:] > 0].mean() if (weights[1:] > 0).any() else 1
+    weights[0] = FOREIGN * (weights[1:][weights[1:] > 0].mean() if (weights[1:] > 0).any() else 1)
     basis = latent_basis(words, items, weights)
     names = docs.sparkSession.createDataFrame(list(enumerate(items.ids)), f"item int, item_id {item_type}")
     return (stored(search(words, items, weights, basis), "leaks").join(F.broadcast(names), "item")
