@@ -36,6 +36,8 @@ TREES, DEPTH, RECALL = 40, 32, 0.999
 BINS = 512
 #: Buckets of up to so many texts are compared pair by pair, larger ones in blocks of texts.
 SMALL_BUCKET, BLOCK = 16, 256
+#: Texts compared in one call, about.
+TEAM_ROWS = 1_000
 
 SIGNED = pa.schema([("id", pa.int64()), ("digest", pa.binary()), ("keys", pa.list_(pa.int64()))])
 
@@ -166,8 +168,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     wanted = teams.select("id").distinct().join(texts.select("id", "copies", "digest"), "id")
     bodies = stored(docs.join(wanted.hint("shuffle_hash"), "id").dropDuplicates(["id"]), "bodies")
-    found = stored(teams.join(bodies.select("id", "copies", "text"), "id").groupBy("team")
-                   .applyInPandas(lambda team: link_team(team, threshold), "id long, links long, root long"), "links")
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([link_team(team, threshold) for _, team in rows.groupby("team", sort=False)])
+
+    # Small teams share a task's call; a whole team always lands in one.
+    calls = teams.count() // TEAM_ROWS + 1
+    found = stored(teams.join(bodies.select("id", "copies", "text"), "id")
+                   .groupBy(F.pmod(F.xxhash64("team"), F.lit(calls)).alias("call"))
+                   .applyInPandas(link, "id long, links long, root long"), "links")
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")).distinct())
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = (texts.select("digest", "id", "copies").join(links, "id", "left").join(roots, "id", "left")
