@@ -14,6 +14,8 @@ overlap extend each other up and down into the run that is deleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,32 +25,40 @@ from creditlake.llm.storage import stored
 MIN_CHARS = 40
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it within functions on arrays."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def stretches(lines: Column, least: int = MIN_CHARS) -> Column:
-    """Array of ``at`` (first line, from 0), ``size`` (lines), ``print`` (fingerprint) and ``whole`` (hash) of an array of lines.
+    """All stretches of an array of lines.
+
+    Each has ``at`` (its first line, from 0), ``n`` (characters), ``size`` (lines),
+    ``print`` (fingerprint) and ``whole`` (hash of all its lines).
 
     White space at the ends of a line is ignored, and blank lines are part of the
     stretch around them. A stretch spans at most ``2 * least`` lines, blank ones
     included; the last lines of a text that fall short of ``least`` start none.
     """
-    trimmed = F.transform(lines, lambda line: F.trim(line))
-    rows = F.transform(trimmed, lambda line: F.struct(F.length(line).alias("n"), F.xxhash64(line).alias("h")))
+    def line(text: Column) -> Column:
+        return bound(F.trim(text), lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("h")))
+
+    def found(rows: Column) -> Column:
+        return F.filter(F.transform(rows, lambda row, at: F.when(row["n"] > 0, stretch(rows, row, at))),
+                        lambda x: x["n"] >= least)
 
-    def stretch(row: Column, at: Column) -> Column:
-        nearby = F.slice(rows, at + 1, F.when(row["n"] >= least, 1).otherwise(2 * least))
-        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("size"), F.lit(None).cast("long").alias("print"),
-                         F.lit(17).cast("long").alias("whole"))
+    def stretch(rows: Column, row: Column, at: Column) -> Column:
+        alone = _stretch(at, row["n"], F.lit(1), row["h"], F.xxhash64(row["h"]))
+        start = _stretch(at, F.lit(0), F.lit(0), F.lit(None).cast("long"), F.lit(17).cast("long"))
+        more = F.aggregate(F.slice(rows, at + 1, 2 * least), start, lambda s, x: F.when(s["n"] >= least, s).otherwise(
+            _stretch(at, s["n"] + x["n"], s["size"] + 1, F.least(s["print"], x["h"]), F.xxhash64(s["whole"], x["h"]))))
+        return F.when(row["n"] >= least, alone).otherwise(more)
 
-        def take(s: Column, line: Column) -> Column:
-            longer = F.struct((s["n"] + line["n"]).alias("n"), (s["size"] + 1).alias("size"),
-                              F.least(s["print"], line["h"]).alias("print"),
-                              F.xxhash64(s["whole"], line["h"]).alias("whole"))
-            return F.when(s["n"] >= least, s).otherwise(longer)
+    return bound(F.transform(lines, line), found)
 
-        return F.struct(at.alias("at"), row["n"].alias("first"), F.aggregate(nearby, start, take).alias("s"))
 
-    found = F.filter(F.transform(rows, stretch), lambda x: (x["first"] > 0) & (x["s"]["n"] >= least))
-    return F.transform(found, lambda x: F.struct(x["at"].alias("at"), x["s"]["size"].alias("size"),
-                                                 x["s"]["print"].alias("print"), x["s"]["whole"].alias("whole")))
+def _stretch(at: Column, n: Column, size: Column, print_: Column, whole: Column) -> Column:
+    return F.struct(at.alias("at"), n.alias("n"), size.alias("size"), print_.alias("print"), whole.alias("whole"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -74,7 +84,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     gone = docs.join(removed, "id", "left").withColumn("removed", F.coalesce("removed", none))
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "removed")
     kept = F.when(F.size("removed") == 0, F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda at: F.get(split, at)), "\n"))
+        bound(split, lambda lines: F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")))
     return gone.select(F.col("id").alias(id_col), kept.alias("kept_text"),
                        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), "removed")
 
