@@ -35,8 +35,8 @@ from creditlake.session import ship_package
 
 #: Bytes of a string that counts as repeated, and of the grams that anchor it.
 LENGTH, GRAM = 400, 200
-#: Example strings of one anchor that a task sorts together.
-BUCKET = 1_000
+#: Example strings, about 100 windows each, that a task sorts together.
+BUCKET = 20_000
 #: Windows of one text that share a numbering of their anchors.
 _SEGMENT = 1 << 23
 
@@ -89,8 +89,8 @@ def repeated_windows(strings: list[bytes], copies: np.ndarray, length: int) -> t
 
 
 def _sort_bucket(bucket: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Equal windows of one bucket as byte spans of their strings; open windows of a bucket that other tasks share."""
-    names, shared = bucket["string"].to_numpy(), bool(bucket["parts"].iloc[0] > 1)
+    """Equal windows of a bucket as byte spans of their strings; open windows of anchors that other tasks share."""
+    names, shared = bucket["string"].to_numpy(), bucket["parts"].to_numpy() > 1
     string, offset, hashes, again = repeated_windows(list(bucket["body"]), bucket["copies"].to_numpy(), length)
     at = np.flatnonzero(again)
     # Neighbouring windows of a string merge into one span.
@@ -98,9 +98,11 @@ def _sort_bucket(bucket: pd.DataFrame, length: int) -> pd.DataFrame:
     last = np.append(cut[1:], len(at))[:len(cut)] - 1
     out = [pd.DataFrame({"string": names[string[at[cut]]], "begin": offset[at[cut]], "end": offset[at[last]] + length,
                          "window": None, "times": 0})]
-    if shared:
-        example = at[np.unique(hashes[at], return_index=True)[1]]
-        for rows, times in ((np.flatnonzero(~again), 1), (example, 2)):
+    if shared.any():
+        wide = shared[string]
+        settled = np.flatnonzero(again & wide)
+        example = settled[np.unique(hashes[settled], return_index=True)[1]]
+        for rows, times in ((np.flatnonzero(~again & wide), 1), (example, 2)):
             out.append(pd.DataFrame({"string": names[string[rows]], "begin": offset[rows], "end": offset[rows] + length,
                                      "window": hashes[rows].view(np.int64), "times": times}))
     return pd.concat([part.astype({"window": "Int64"}) for part in out if len(part)] or [out[0].astype({"window": "Int64"})])
@@ -171,7 +173,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> t
 
     bodies = (docs.join(wanted.hint("shuffle_hash"), "id").select("text", "wanted")
               .mapInArrow(quote, "anchor long, string long, copies long, parts long, body binary"))
-    sorted_ = stored(bodies.groupBy("anchor", F.pmod(F.xxhash64("string"), F.col("parts")).alias("part"))
+    # Rare anchors share a bucket; equal windows have equal anchors, so they never mix.
+    buckets = strings.where("mixed").count() // (BUCKET // 10) + 1
+    sorted_ = stored(bodies.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"),
+                                    F.pmod(F.xxhash64("string"), F.col("parts")).alias("part"))
                      .applyInPandas(lambda bucket: _sort_bucket(bucket, length),
                                     "string long, begin int, end int, window long, times int"), "sorted-windows")
     open_ = sorted_.where("window is not null")
