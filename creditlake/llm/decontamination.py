@@ -3,8 +3,8 @@
 1. Every text becomes a row of word numbers; words outside the benchmark are 0.
 2. Document frequencies weigh the words, and a randomised singular value
    decomposition of all passages, gathered from the corpus in one pass, gives the
-   latent space. The benchmark's own passages weigh heavily in it, so the space
-   tells its items apart.
+   latent space. The benchmark's own items span part of it, so the space tells
+   them apart.
 3. Overlapping windows of every text are compared with the items by cosine.
 4. For windows that come close, the longest common subsequence with the item
    decides, or a shorter one together with the item's answer.
@@ -28,10 +28,9 @@ from creditlake.session import ship_package
 ITEMS = 1_000
 #: Half a window, in words.
 HALF = 16
-#: Dimensions of the latent space, at most; items within this number stay exact.
-RANK = 256
-#: Weight of the benchmark's items in the latent space against the whole corpus.
-EMPHASIS = 1_000
+#: Dimensions of the latent space: for the topics of the corpus, and at most for
+#: the items of a block. Up to that many items keep their exact cosines.
+CORPUS_RANK, ITEM_RANK = 32, 256
 #: A word in more than this share of the documents does not enter the vectors.
 COMMON = 0.35
 #: Cosine from which a window is compared word by word.
@@ -131,9 +130,12 @@ class Passages:
         at = np.flatnonzero(heavy)
         out = np.zeros((self.first[-1], basis.shape[1]), np.float32)
         if len(at):
-            rows = basis[self.codes[at]] * self.weights[self.codes[at], None]
-            cut = np.flatnonzero(np.diff(self.half[at], prepend=-1))
-            out[self.half[at[cut]]] = np.add.reduceat(rows, cut, axis=0)
+            table, half, codes = basis * self.weights[:, None], self.half[at], self.codes[at]
+            first = np.flatnonzero(np.diff(half, prepend=-1))
+            counts = np.diff(np.append(first, len(at)))
+            for i in range(counts.max()):  # at most the words of half a window
+                more = first[counts > i] + i
+                out[half[more]] += table[codes[more]]
         return out, at
 
 
@@ -166,13 +168,14 @@ def latent_basis(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
     """Leading right singular vectors (words, rank) of the TF-IDF matrix of all passages.
 
     One pass multiplies the passages' Gram matrix by a random test matrix; each
-    task adds up its own passages first. The benchmark's items enter with
-    ``EMPHASIS`` times the weight of the whole corpus, so none is crowded out. The Nystrom formula turns the product into
-    singular vectors on the driver, which holds words x rank numbers.
+    task adds up its own passages first. The singular vectors of the benchmark's
+    own items come first, so that no corpus topic crowds an item out. The driver
+    holds words x rank numbers.
     """
     size = len(weights)
-    rank = min(RANK, size, len(items.ids) + 32)
-    test = np.random.Generator(np.random.PCG64(11)).standard_normal((size, rank)).astype(np.float32)
+    rank = min(CORPUS_RANK, size)
+    random = np.random.Generator(np.random.PCG64(11))
+    test = random.standard_normal((size, rank)).astype(np.float32)
 
     def product(texts: list[np.ndarray]) -> np.ndarray:
         passages = Passages(texts, weights)
@@ -212,15 +215,21 @@ def latent_basis(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
     schema = "word long, row binary"
     for word, row in words.mapInArrow(gather, schema).repartition("word").mapInArrow(add, schema).collect():
         sketch[word] = np.frombuffer(row, "<f4")
-    own = np.zeros((size, rank))
+    corpus = singular_vectors(sketch, test)
+
+    test = random.standard_normal((size, min(ITEM_RANK, len(items.ids), size)))
+    sketch = np.zeros(test.shape)
     for item in items.words:
-        np.add.at(own, item, weights[item, None] * (test[item] * weights[item, None]).sum(axis=0))
-    sketch += own * max(1.0, EMPHASIS * np.linalg.norm(sketch) / max(np.linalg.norm(own), 1e-9))
+        np.add.at(sketch, item, weights[item, None] * (test[item] * weights[item, None]).sum(axis=0))
+    return np.linalg.qr(np.hstack((singular_vectors(sketch, test), corpus)))[0].astype(np.float32)
+
+
+def singular_vectors(sketch: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """Leading singular vectors of a matrix from the product of its Gram matrix with ``test`` (Nystrom's formula)."""
     core = test.T.astype(np.float64) @ sketch
     values, vectors = np.linalg.eigh((core + core.T) / 2)
-    good = values > values.max() * 1e-7
-    basis, _, _ = np.linalg.svd(sketch @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
-    return basis.astype(np.float32)
+    good = values > max(values.max(), 1e-30) * 1e-7
+    return np.linalg.svd(sketch @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)[0]
 
 
 LEAKS = pa.schema([("id", pa.int64()), ("item", pa.int32()), ("cosine", pa.float64()), ("shared", pa.float64()),
