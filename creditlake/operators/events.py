@@ -41,8 +41,29 @@ def _json_type(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
+#: ISO date, optionally with a time and an offset from UTC.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+ISO_OFFSET = r":\d{2}.*(Z|[+-]\d{2}:?\d{2})$"
+
+
 def _try_ts(text: Column) -> Column:
-    return text.try_cast(T.TimestampNTZType())
+    """UTC wall-clock time of an ISO timestamp; null for any other text."""
+    local = text.try_cast(T.TimestampNTZType())
+    shifted = F.to_utc_timestamp(text.try_cast(T.TimestampType()), F.current_timezone()).cast(T.TimestampNTZType())
+    return F.when(text.rlike(ISO_TIMESTAMP), F.when(text.rlike(ISO_OFFSET), shifted).otherwise(local))
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null.
+
+    A parser stops after the first value it completes, which would hide a second
+    object on the same line. Wrapped as one field among two, anything behind the
+    object breaks the syntax or adds a field.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    fields = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
+    value = F.try_variant_get(wrapped, "$.v", "variant")
+    return F.when((F.size(fields) == 2) & _json_type(value).startswith("OBJECT"), value)
 
 
 def _field_columns(topic: str) -> list[Column]:
@@ -92,7 +113,7 @@ def topic_reasons(topic: str) -> Column:
 def _judge_topic(lines: DataFrame, topic: str) -> DataFrame:
     parsed = (lines.withColumn("_text", trimmed(F.col("line")))
               .where(F.length("_text") > 0)
-              .withColumn("payload", F.try_parse_json("_text")))
+              .withColumn("payload", parse_object(F.col("_text"))))
     is_object = F.coalesce(_json_type(F.col("payload")).startswith("OBJECT"), F.lit(False))
     fields = parsed.select("*", *_field_columns(topic))
     reasons = F.when(~is_object, F.array(F.lit("malformed_json"))).otherwise(topic_reasons(topic))

@@ -102,7 +102,8 @@ def build_warehouse(spark: SparkSession, tables_dir: str, fanout: bool = False)
 
     Each table is written once and the next stage reads the stored copy, so
     a lost executor costs a stage, never the whole lineage.  Returns the
-    stored mart; the portfolio summary is stored beside it.
+    stored mart; the portfolio summary is stored beside it.  The fan-out
+    variant has names of its own and never replaces the mart.
     """
     root = dataset_root(spark, tables_dir, "warehouse")
     raw = T.read_raw_tables(spark, tables_dir)
@@ -117,9 +118,10 @@ def build_warehouse(spark: SparkSession, tables_dir: str, fanout: bool = False)
     mart_df = W.mart_portfolio(dim, W.repayment_rollup(fact),
                                W.behavior_rollup(kept[S.SIGNALS], with_snapshots=fanout),
                                fanout=fanout)
-    T.save_table(mart_df, f"{root}/mart_portfolio")
-    stored = T.load_table(spark, f"{root}/mart_portfolio")
-    T.save_table(reports.portfolio_summary(stored), f"{root}/portfolio_summary")
+    variant = "_fanout" if fanout else ""
+    T.save_table(mart_df, f"{root}/mart_portfolio{variant}")
+    stored = T.load_table(spark, f"{root}/mart_portfolio{variant}")
+    T.save_table(reports.portfolio_summary(stored), f"{root}/portfolio_summary{variant}")
     return stored
 
 

@@ -15,6 +15,7 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -99,12 +100,23 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
+def input_digest(spark: SparkSession, tables_dir: str) -> str:
+    """Digest of the paths, sizes and modification times of all files below a folder.
+
+    Spark lists the files; their content is not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    count, total = files.agg(F.count("file"), F.sum("file")).first()
+    return hashlib.sha1(f"{tables_dir.rstrip('/')} {count} {total}".encode()).hexdigest()[:12]
+
+
 def dataset_root(spark: SparkSession, tables_dir: str, area: str) -> str:
     """Folder for tables derived from one input folder, per job area.
 
-    Different input folders never share derived tables (the folder name
-    carries a digest of the input path), and neither do different versions
-    of the library (a digest of its source).
+    Derived tables belong to one state of the input: when a file is added,
+    changed or removed the folder's name changes, so nothing stale is read.
+    Versions of the library do not share tables either (a digest of its source).
     """
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    digest = input_digest(spark, tables_dir)
     return f"{storage_root(spark)}/creditlake/{CODE_DIGEST}/{digest}/{area}"

@@ -25,6 +25,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of table ``name``, whether it is a folder of Parquet parts or a single file.
+
+    Spark streams folders only, so a single file is picked out of its folder by name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    hpath, fs = _hadoop_path(spark, table_path(tables_dir, name))
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(table_path(tables_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created (staging folders only)."""
     hpath, fs = _hadoop_path(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.sources import schemas as S
-from creditlake.sources.tables import path_exists
+from creditlake.sources.tables import path_exists, stream_table
 
 # ISO text with six fraction digits and no zone, as topic files carry it.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -41,9 +41,7 @@ def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
 
 def topic_lines_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """Stream of a landed-lines table (one row per physical line), one topic."""
-    stream = (spark.readStream.schema(S.TOPIC_LINES_SCHEMA)
-              .option("pathGlobFilter", "topic_lines.parquet")
-              .parquet(tables_dir))
+    stream = stream_table(spark, tables_dir, "topic_lines", S.TOPIC_LINES_SCHEMA)
     return stream.where(F.col("topic") == topic)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from creditlake.operators import merge
 from creditlake.operators import warehouse as W
 from creditlake.sources import schemas as S
-from creditlake.sources.tables import path_exists
+from creditlake.sources.tables import path_exists, stream_table
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("total_emis", T.LongType()),
@@ -73,11 +73,12 @@ def raw_stream(spark: SparkSession, folder: str, table: str,
     """Stream of a raw table's Parquet files.
 
     With ``shared`` the folder holds several tables and only ``<table>.parquet``
-    files are read; otherwise every file of the folder belongs to the table.
+    is read; otherwise every file of the folder belongs to the table.
     """
+    columns = [f.name for f in S.raw_schema(table).fields]
+    if shared:
+        return stream_table(spark, folder, table, S.raw_schema(table), max_files_per_trigger).select(*columns)
     reader = spark.readStream.schema(S.raw_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if shared:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    return reader.parquet(folder).select(*[f.name for f in S.raw_schema(table).fields])
+    return reader.parquet(folder).select(*columns)
