@@ -21,7 +21,7 @@ from creditlake.llm.words import text_blocks, token_spans
 from creditlake.session import ship_package
 
 #: Labelled documents of each class that the network is trained on, at most.
-TRAINING_DOCUMENTS = 4_000
+TRAINING_DOCUMENTS = 2_000
 #: Tokens in a window, and from one window's start to the next.
 WINDOW, STRIDE = 32, 16
 #: Entries of a hashed evidence table.
@@ -121,7 +121,7 @@ def train(texts: list[str], labels: list[int], passes: int = 3) -> ToxicityModel
     vectors = model.inputs(np.concatenate(units))
     at, real, start = windows(first)
     text = np.repeat(np.arange(len(y)), np.diff(np.append(start, len(at))))
-    strength = vectors[at].sum(axis=(1, 2))
+    strength = vectors.sum(axis=1)[at].sum(axis=1)
     for _ in range(passes):
         order = np.lexsort((-strength, text))
         place = np.arange(len(order)) - start[text[order]]
