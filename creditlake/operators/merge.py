@@ -21,6 +21,8 @@ from creditlake.sources.tables import path_exists, remove_path
 
 BUCKETS = 64
 BUCKET_COL = "_bucket"
+#: True on the row that keeps a bucket in place when its last key is removed.
+GONE_COL = "_gone"
 
 
 def buckets_for(rows: int, rows_per_bucket: int = 500_000) -> int:
@@ -56,7 +58,7 @@ def _swap_in(spark: SparkSession, merged: DataFrame, staging: str, path: str,
              schema: T.StructType) -> None:
     """Stage the rewritten buckets, then overwrite exactly those buckets of ``path``."""
     merged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    (read_stored(spark, staging, schema).write.mode("overwrite")
+    (_read_all(spark, staging, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))
     remove_path(spark, staging)
@@ -77,17 +79,24 @@ def replace_keys(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: st
         kept = (read_stored(spark, path, schema)
                 .join(F.broadcast(touched), BUCKET_COL, "left_semi")
                 .join(listed, [key, BUCKET_COL], "left_anti"))
-        merged = kept.unionByName(fresh)
+        # An overwrite skips buckets without rows, which would bring removed keys back.
+        merged = kept.unionByName(fresh).unionByName(
+            touched.withColumn(GONE_COL, F.lit(True)), allowMissingColumns=True)
     else:
         merged = fresh
     staging = f"{path}_staging_{uuid.uuid4().hex}"
     _swap_in(spark, merged, staging, path, schema)
 
 
+def _read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(GONE_COL, T.BooleanType()),
+                         T.StructField(BUCKET_COL, T.IntegerType())])
+    return spark.read.schema(full).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored table with its bucket column (declared schema, no inference)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
-    return spark.read.schema(full).parquet(path)
+    return _read_all(spark, path, schema).where(F.col(GONE_COL).isNull()).drop(GONE_COL)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

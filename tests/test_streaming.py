@@ -1,6 +1,8 @@
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditlake.plans import streaming
@@ -37,6 +39,30 @@ def test_stream_rollup_across_files_and_restarts(spark, mid_dir):
                 duck(WAREHOUSE_SQL["repayment_rollup"], mid_dir))
 
 
+def test_signal_stream_equals_batch(spark, mid_dir):
+    assert_same(streaming.stream_signal_rollup(spark, mid_dir),
+                duck(WAREHOUSE_SQL["behavior_rollup"], mid_dir))
+
+
+def test_replay_after_a_crash_between_the_two_writes(spark, monkeypatch):
+    # Made-up payment that a later correction moves from one customer to another.
+    schema = S.raw_schema(S.REPAYMENTS)
+
+    def payment(customer, day):
+        made = {"event_id": "e1", "customer_id": customer, "loan_id": "l1", "timestamp": datetime(2026, 1, day)}
+        return spark.createDataFrame([tuple(made.get(f.name) for f in schema.fields)], schema)
+
+    folder = tempfile.mkdtemp(prefix="replay-")
+    paths = (f"{folder}/events", f"{folder}/rollup")
+    rollup.apply_batch(spark, payment("c1", 1), *paths, f"{folder}/touched/0")
+    with monkeypatch.context() as patch:
+        patch.setattr(rollup.merge, "replace_keys", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rollup.apply_batch(spark, payment("c2", 2), *paths, f"{folder}/touched/1")
+    rollup.apply_batch(spark, payment("c2", 2), *paths, f"{folder}/touched/1")
+    assert [(r["customer_id"], r["total_emis"]) for r in rollup.read_rollup(spark, paths[1]).collect()] == [("c2", 1)]
+
+
 def test_lookup_stream_equals_batch(spark, mid_dir):
     assert_same(streaming.lookup_features_stream(spark, mid_dir),
                 duck(FEATURES_SQL["lookup_features"], mid_dir))
@@ -52,14 +78,18 @@ def test_increment_twice_changes_nothing(spark, small_dir):
     raw = T.read_raw_tables(spark, small_dir)
     stores = {t: f"{folder}/events/{t}" for t in raw}
     mart_path = f"{folder}/mart"
+
+    def mart():
+        return spark.read.parquet(mart_path).where("_gone is null").drop("_bucket", "_gone")
+
     empty = {t: df.limit(0) for t, df in raw.items()}
     streaming.apply_increment(spark, raw, stores, mart_path)
-    first = spark.read.parquet(mart_path).drop("_bucket").collect()
+    first = mart().collect()
     streaming.apply_increment(spark, raw, stores, mart_path)
     streaming.apply_increment(spark, empty, stores, mart_path)
-    again = spark.read.parquet(mart_path).drop("_bucket").collect()
+    again = mart().collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert_same(spark.read.parquet(mart_path).drop("_bucket")
+    assert_same(mart()
                 .select(*[c for c in duck(WAREHOUSE_SQL["mart_portfolio"], small_dir).columns]),
                 duck(WAREHOUSE_SQL["mart_portfolio"], small_dir))
 
