@@ -38,9 +38,18 @@ def test_golden_metrics(spark):
     m = EV.classification_metrics(scored, runs).first()
     assert (m["auc"], m["gini"], m["precision"], m["recall"], m["f1"]) == \
         (0.8333, 0.6667, 0.6667, 0.6667, 0.6667)
-    # Tiny buckets force many scores into one bucket and several buckets apart.
-    for buckets in (1, 2, 7):
-        assert EV.auc_by_run(scored, buckets).first()["auc"] == pytest.approx(5 / 6)
+    # Few cuts force many scores into one bucket and several buckets apart.
+    for cuts in (1, 2, 7):
+        assert EV.auc_by_run(scored, cuts).first()["auc"] == pytest.approx(5 / 6)
+
+
+def test_auc_of_scores_in_a_narrow_band(spark):
+    # Made-up scores: every positive lies above every negative, all within a millionth.
+    scored = spark.range(20_000).select(
+        F.lit(1).cast("long").alias("run_id"), (F.lit(0.5) + F.col("id") * 5e-11).alias("score"),
+        (F.col("id") >= 15_000).cast("int").alias("label"))
+    assert EV.auc_by_run(scored).first()["auc"] == 1.0
+    assert EV.approx_auc_by_run(scored).first()["auc"] == pytest.approx(1.0, abs=0.002)
 
 
 def test_promotion_edges(spark):
