@@ -300,7 +300,7 @@ def vintage_curve(dim: DataFrame, repayments: DataFrame, dpd_threshold: int = 30
     below 0; a month runs to the same day of the next month, or to its last
     day when both dates are month ends (31 May to 30 June is one month).  ``delinquent`` counts customers whose first instalment past the
     threshold falls at or before that month; ``customers`` counts the cohort's
-    applicants with a valid origination date.  Rows run from month 0 to the
+    applicants with a valid origination date.  Instalments without a due date are left out.  Rows run from month 0 to the
     book's latest month on book for every cohort.
     """
     start = F.try_to_date(F.col("origination_date"))
@@ -308,16 +308,19 @@ def vintage_curve(dim: DataFrame, repayments: DataFrame, dpd_threshold: int = 30
                .select("customer_id", start.alias("start"),
                        F.concat_ws("", F.year(start).cast("string"), F.lit("-Q"),
                                    F.quarter(start).cast("string")).alias("cohort_quarter")))
-    mob = F.greatest(F.floor(F.months_between(F.col("emi_due_date"), F.col("start"))),
-                     F.lit(0)).cast("int")
-    events = repayments.select("customer_id", "emi_due_date", "days_past_due") \
-        .join(cohorts, "customer_id").withColumn("mob", mob)
-    first_bad = (events.where(F.col("days_past_due") > dpd_threshold)
-                 .groupBy("customer_id").agg(F.min("mob").alias("first_bad")))
-    horizon = events.agg(F.max("mob")).first()[0] or 0
+
+    def month_on_book(due: str) -> Column:
+        return F.greatest(F.floor(F.months_between(F.col(due), F.col("start"))), F.lit(0)).cast("int")
+
+    # Later due dates never have a lower month on book, so two dates say all about a customer.
+    dates = repayments.where(F.col("emi_due_date").isNotNull()).groupBy("customer_id").agg(
+        F.max("emi_due_date").alias("last_due"),
+        F.min(F.when(F.col("days_past_due") > dpd_threshold, F.col("emi_due_date"))).alias("bad_due"))
+    payers = dates.join(cohorts, "customer_id")
+    horizon = payers.agg(F.max(month_on_book("last_due"))).first()[0] or 0
     sizes = cohorts.groupBy("cohort_quarter").agg(F.count(F.lit(1)).alias("customers"))
-    bad = (cohorts.join(first_bad, "customer_id")
-           .groupBy("cohort_quarter", F.col("first_bad").alias("month_on_book"))
+    bad = (payers.where(F.col("bad_due").isNotNull())
+           .groupBy("cohort_quarter", month_on_book("bad_due").alias("month_on_book"))
            .agg(F.count(F.lit(1)).alias("new_bad")))
     # Cohorts x months on book: a few hundred rows whatever the book's size.
     grid = sizes.select("cohort_quarter", "customers",

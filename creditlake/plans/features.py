@@ -25,21 +25,21 @@ def _root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.risk_features(WH.mart(spark, tables_dir))
+    return FE.risk_features(WH.stored_mart(spark, tables_dir))
 
 
 def behavioral_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.behavioral_features(WH.mart(spark, tables_dir))
+    return FE.behavioral_features(WH.stored_mart(spark, tables_dir))
 
 
 def acquisition_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.acquisition_features(WH.mart(spark, tables_dir))
+    return FE.acquisition_features(WH.stored_mart(spark, tables_dir))
 
 
 def master_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master table, stored (replacing the earlier version) and read back."""
     path = f"{_root(spark, tables_dir)}/master_features"
-    T.save_table(FE.master_features(WH.mart(spark, tables_dir)), path)
+    T.save_table(FE.master_features(WH.stored_mart(spark, tables_dir)), path)
     return T.load_table(spark, path)
 
 

@@ -136,31 +136,31 @@ def stored_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports over the mart ------------------------------------------------------
 
 def portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.portfolio_summary(mart(spark, tables_dir))
+    return reports.portfolio_summary(stored_mart(spark, tables_dir))
 
 
 def grade_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.grade_segmentation(mart(spark, tables_dir))
+    return reports.grade_segmentation(stored_mart(spark, tables_dir))
 
 
 def channel_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.channel_economics(mart(spark, tables_dir))
+    return reports.channel_economics(stored_mart(spark, tables_dir))
 
 
 def cohort_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cohort_vintage(mart(spark, tables_dir))
+    return reports.cohort_vintage(stored_mart(spark, tables_dir))
 
 
 def portfolio_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.portfolio_kpis(mart(spark, tables_dir))
+    return reports.portfolio_kpis(stored_mart(spark, tables_dir))
 
 
 def policy_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.policy_impact(mart(spark, tables_dir))
+    return reports.policy_impact(stored_mart(spark, tables_dir))
 
 
 def product_tenure_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_tenure_profitability(mart(spark, tables_dir))
+    return reports.product_tenure_profitability(stored_mart(spark, tables_dir))
 
 
 def roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

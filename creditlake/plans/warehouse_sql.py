@@ -312,7 +312,8 @@ events AS (
                                AND c.start = last_day(c.start)) THEN 1 ELSE 0 END)
               AS INTEGER), 0)
            AS mob
-  FROM kept_repayments r JOIN cohorts c USING (customer_id)),
+  FROM kept_repayments r JOIN cohorts c USING (customer_id)
+  WHERE r.emi_due_date IS NOT NULL),
 first_bad AS (
   SELECT customer_id, cohort_quarter, min(mob) AS first_bad
   FROM events WHERE days_past_due > 30 GROUP BY customer_id, cohort_quarter),

@@ -83,7 +83,13 @@ def read_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (whole-table overwrite)."""
+    """Replace the table at ``path`` with ``df`` (whole-table overwrite).
+
+    Rows are gathered by partition first, so a partition gets a few even files
+    instead of one from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
