@@ -1,7 +1,8 @@
 """Passages of benchmark items in the corpus, found in a latent space and then checked word by word.
 
 1. Every text becomes a row of word numbers; words outside the benchmark are 0.
-2. Document frequencies weigh the words, and a randomised singular value
+2. Document frequencies weigh the words. Copies of the items do not count, so an
+   item stays as easy to find however often it was copied. A randomised singular value
    decomposition of all passages, gathered from the corpus in one pass, gives the
    latent space. The benchmark's own items span part of it, so the space tells
    them apart.
@@ -146,15 +147,34 @@ def _batches(batch: pa.RecordBatch, size: int = 200) -> Iterator[tuple[list[int]
         yield ids[at:at + size], [np.frombuffer(x.as_py(), "<i4") for x in part]
 
 
-def document_frequencies(words: DataFrame, count: int) -> tuple[np.ndarray, int]:
-    """In how many texts each benchmark word occurs, and the number of texts."""
+def word_pairs(codes: np.ndarray, count: int) -> np.ndarray:
+    """A number for each two neighbouring words, numbered up to ``count``."""
+    return codes[:-1].astype(np.int64) * (count + 1) + codes[1:]
+
+
+def document_frequencies(words: DataFrame, items: Items) -> tuple[np.ndarray, int]:
+    """In how many texts each benchmark word occurs apart from the items, and the number of texts.
+
+    A word next to a word that is also its neighbour in an item counts as part of a copy.
+    """
+    count = len(items.vocabulary)
+    pairs = np.unique(np.concatenate([word_pairs(item, count) for item in items.words]))
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(count + 1, np.int64)
         for batch in batches:
             for _, texts in _batches(batch):
-                for codes in texts:
-                    totals[np.unique(codes)] += 1
-                totals[0] += sum(not len(codes) or bool(codes.all()) for codes in texts)  # word 0 counts texts
+                seen = np.zeros((len(texts), count + 1), bool)
+                codes = np.concatenate(texts)
+                text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+                at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0) & (text[:-1] == text[1:]))
+                if len(at) and len(pairs):
+                    found = word_pairs(codes, count)[at]
+                    at = at[pairs[np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)] == found]
+                    codes[at], codes[at + 1] = 0, 0
+                seen[text, codes] = True
+                seen[:, 0] = True  # word 0 counts texts
+                totals += seen.sum(axis=0)
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(totals[used], pa.int64())], names=["word", "n"])
 
@@ -321,7 +341,7 @@ def _search_block(docs: DataFrame, items: Items, item_type: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(codes, pa.binary())], names=["id", "words"])
 
     words = stored(docs.mapInArrow(number, "id long, words binary"), "word-numbers")
-    counts, texts = document_frequencies(words, len(items.vocabulary))
+    counts, texts = document_frequencies(words, items)
     weights = np.log((texts + 1) / (counts + 1)).astype(np.float32)
     weights[counts > COMMON * max(texts, 10)] = 0
     weights[0] = FOREIGN * (weights[1:][weights[1:] > 0].mean() if (weights[1:] > 0).any() else 1)

@@ -122,6 +122,18 @@ def test_leaks_survive_edits(spark, docs):
     assert find_leaks(docs, benchmark.where("item_id > 8")).count() == 0
 
 
+def leaked(spark, texts, items):
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                       spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_leaks_are_found_however_often_an_item_is_copied(spark):
+    items = [words(200, 12), words(201, 40), words(202, 30)]
+    texts = [f"{words(1000 + i, 60)} {items[i % 5] if i % 5 < 2 else ''} {words(3000 + i, 60)} {items[2]}" for i in range(200)]
+    assert leaked(spark, texts, items) == {(i, k) for i in range(200) for k in (i % 5, 2) if k < 3 and (k == 2 or i % 5 < 2)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     pick = random.Random(3)
 
