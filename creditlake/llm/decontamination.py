@@ -25,13 +25,13 @@ from creditlake.llm.storage import stored
 from creditlake.llm.words import text_blocks, token_spans
 from creditlake.session import ship_package
 
-#: Items are searched in blocks of so many, each over all texts.
-ITEMS = 1_000
 #: Half a window, in words.
 HALF = 16
-#: Dimensions of the latent space: for the topics of the corpus, and at most for
-#: the items of a block. Up to that many items keep their exact cosines.
-CORPUS_RANK, ITEM_RANK = 32, 256
+#: Dimensions of the latent space for the topics of the corpus.
+CORPUS_RANK = 32
+#: Items are searched in blocks of so many, each over all texts. Each has a
+#: dimension of its own in the latent space, which keeps its cosines exact.
+ITEMS = 256
 #: A word in more than this share of the documents does not enter the vectors.
 COMMON = 0.35
 #: Cosine from which a window is compared word by word.
@@ -188,9 +188,9 @@ def latent_basis(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
     """Leading right singular vectors (words, rank) of the TF-IDF matrix of all passages.
 
     One pass multiplies the passages' Gram matrix by a random test matrix; each
-    task adds up its own passages first. The singular vectors of the benchmark's
-    own items come first, so that no corpus topic crowds an item out. The driver
-    holds words x rank numbers.
+    task adds up its own passages first. The space also spans the items of the
+    block themselves, so that no corpus topic crowds one out. The driver holds
+    words x rank numbers.
     """
     size = len(weights)
     rank = min(CORPUS_RANK, size)
@@ -237,11 +237,10 @@ def latent_basis(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
         sketch[word] = np.frombuffer(row, "<f4")
     corpus = singular_vectors(sketch, test)
 
-    test = random.standard_normal((size, min(ITEM_RANK, len(items.ids), size)))
-    sketch = np.zeros(test.shape)
-    for item in items.words:
-        np.add.at(sketch, item, weights[item, None] * (test[item] * weights[item, None]).sum(axis=0))
-    return np.linalg.qr(np.hstack((singular_vectors(sketch, test), corpus)))[0].astype(np.float32)
+    own = np.zeros((size, len(items.words)))
+    for i, item in enumerate(items.words):
+        np.add.at(own[:, i], item, weights[item])
+    return np.linalg.qr(np.hstack((own, corpus)))[0].astype(np.float32)
 
 
 def singular_vectors(sketch: np.ndarray, test: np.ndarray) -> np.ndarray:

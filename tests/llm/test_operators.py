@@ -134,6 +134,12 @@ def test_leaks_are_found_however_often_an_item_is_copied(spark):
     assert leaked(spark, texts, items) == {(i, k) for i in range(200) for k in (i % 5, 2) if k < 3 and (k == 2 or i % 5 < 2)}
 
 
+def test_leaks_of_a_large_benchmark(spark):
+    items = [words(5000 + i, 32) for i in range(1100)]
+    texts = [f"{words(i, 45)} {items[11 * i]} {words(900 + i, 45)}" for i in range(100)]
+    assert leaked(spark, texts, items) == {(i, 11 * i) for i in range(100)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     pick = random.Random(3)
 
