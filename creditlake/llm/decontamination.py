@@ -6,8 +6,9 @@
    decomposition of all passages, gathered from the corpus in one pass, gives the
    latent space. The benchmark's own items span part of it, so the space tells
    them apart.
-3. Overlapping windows of every text are compared with the items by cosine.
-4. For windows that come close, the longest common subsequence with the item
+3. Overlapping windows of every text are compared by cosine with the items, long
+   ones cut into pieces about as long as a window.
+4. For windows that come close, the longest common subsequence with the whole item
    decides, or a shorter one together with the item's answer.
 """
 
@@ -27,11 +28,13 @@ from creditlake.session import ship_package
 
 #: Half a window, in words.
 HALF = 16
+#: Words in a piece of a long item, about. A copy of so many holds a whole window wherever it begins.
+PIECE = 3 * HALF
 #: Dimensions of the latent space for the topics of the corpus.
 CORPUS_RANK = 32
-#: Items are searched in blocks of so many, each over all texts. Each has a
-#: dimension of its own in the latent space, which keeps its cosines exact.
-ITEMS = 256
+#: Items are searched in blocks of so many pieces, each over all texts. Each piece
+#: has a dimension of its own in the latent space, which keeps its cosines exact.
+PIECES = 256
 #: A word in more than this share of the documents does not enter the vectors.
 COMMON = 0.35
 #: Cosine from which a window is compared word by word.
@@ -70,9 +73,14 @@ def common_length(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def piece_count(words: int) -> int:
+    """Into how many pieces an item of so many words is cut."""
+    return max(1, round(words / PIECE))
+
+
 @dataclass
 class Items:
-    """A block of benchmark items: ids, word numbers, and word numbers of their answers."""
+    """A block of benchmark items with words: ids, word numbers, and word numbers of their answers."""
 
     ids: list
     words: list[np.ndarray]
@@ -90,6 +98,29 @@ class Items:
         both = list(coded(pa.array(texts + [answer for _, _, answer in rows], pa.string()), vocabulary))
         return cls([i for i, _, _ in rows], both[:len(rows)], both[len(rows):], vocabulary)
 
+    def pieces(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """Word numbers of all pieces in order, and the first piece of each item."""
+        counts = [piece_count(len(words)) for words in self.words]
+        cut = [piece for words, n in zip(self.words, counts, strict=True) for piece in np.array_split(words, n)]
+        return cut, np.cumsum([0, *counts[:-1]])
+
+
+def item_blocks(rows: list[tuple]) -> Iterator[list[tuple]]:
+    """Items that have words, in blocks of at most ``PIECES`` pieces; a longer item makes a block of its own."""
+    block, room = [], PIECES
+    counts = [n for _, data, ends in text_blocks(pa.array([text for _, text, _ in rows], pa.string()))
+              for n in np.diff(token_spans(data, ends)[3]).tolist()]
+    for row, words in zip(rows, counts, strict=True):
+        if not words:
+            continue
+        if block and piece_count(words) > room:
+            yield block
+            block, room = [], PIECES
+        block.append(row)
+        room -= piece_count(words)
+    if block:
+        yield block
+
 
 def last_sentence(text: str) -> str:
     """What stands in for the answer of an item that names none."""
@@ -237,9 +268,10 @@ def latent_basis(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
         sketch[word] = np.frombuffer(row, "<f4")
     corpus = singular_vectors(sketch, test)
 
-    own = np.zeros((size, len(items.words)))
-    for i, item in enumerate(items.words):
-        np.add.at(own[:, i], item, weights[item])
+    pieces, _ = items.pieces()
+    own = np.zeros((size, len(pieces)))
+    for i, piece in enumerate(pieces):
+        np.add.at(own[:, i], piece, weights[piece])
     return np.linalg.qr(np.hstack((own, corpus)))[0].astype(np.float32)
 
 
@@ -257,12 +289,12 @@ LEAKS = pa.schema([("id", pa.int64()), ("item", pa.int32()), ("cosine", pa.float
 
 def search(words: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
     """Windows of all texts that come close to an item and repeat enough of it."""
-    context = words.sparkSession.sparkContext.broadcast((items.words, items.answers, weights, basis))
+    context = words.sparkSession.sparkContext.broadcast((items.words, items.answers, *items.pieces(), weights, basis))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, answers, weights, basis = context.value
-        targets = np.stack([(basis[w] * weights[w, None]).sum(axis=0) for w in wanted])
-        lengths = np.array([np.sqrt((weights[w] ** 2).sum()) for w in wanted])
+        wanted, answers, pieces, first, weights, basis = context.value
+        targets = np.stack([(basis[w] * weights[w, None]).sum(axis=0) for w in pieces])
+        lengths = np.array([np.sqrt((weights[w] ** 2).sum()) for w in pieces])
         targets = (targets / np.maximum(lengths, 1e-9)[:, None]).T
         power = weights ** 2
         for batch in batches:
@@ -282,9 +314,14 @@ def search(words: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
                 at = np.flatnonzero(hopeful)
                 vectors = passages.windows(passages.project(basis, needed)[0])[at]
                 cosines = vectors @ targets / np.sqrt(size[at])[:, None]
+                if len(first) < len(pieces):
+                    cosines = np.maximum.reduceat(cosines, first, axis=1)  # an item is as close as its closest piece
                 best: dict[tuple[int, int], tuple] = {}
-                for w, i in np.argwhere(cosines >= COSINE):
+                close = np.argwhere(cosines >= COSINE)
+                for w, i in close[np.argsort(-cosines[tuple(close.T)], kind="stable")]:
                     text = int(np.searchsorted(passages.first, at[w], "right")) - 1
+                    if best.get((text, int(i)), (0,))[0] == 1:
+                        continue  # a closer window holds the whole item
                     start, reach = int(at[w] - passages.first[text]) * HALF, len(wanted[i])
                     near = texts[text][max(0, start - reach):start + 2 * HALF + reach]
                     shared = common_length(wanted[i], near) / reach
@@ -304,7 +341,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_col: str = "item_id", item_text_col: str = "text", answer_col: str | None = None) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
-    ``cosine`` is the closest window's, ``shared`` the share of the item's words
+    ``cosine`` is the closest window's (to a piece of a long item), ``shared`` the share of the item's words
     repeated in order, ``answer`` that of its answer (the last sentence where no
     answer column is named) and ``word`` where the window begins. Null and empty
     texts hold nothing, and items without words are never found. The benchmark is
@@ -317,13 +354,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     rows = [(row[0], row[1], row[2] if answer_col else last_sentence(row[1])) for row in
             benchmark.where(F.col(item_text_col).isNotNull()).select(item_col, item_text_col, answer).orderBy(item_col).collect()]
-    item_type, parts = dict(benchmark.dtypes)[item_col], []
-    for at in range(0, len(rows), ITEMS):
-        items = Items.of([(i, text, answer or "") for i, text, answer in rows[at:at + ITEMS]])
-        full = [i for i, words in enumerate(items.words) if len(words)]
-        items = Items(*([x[i] for i in full] for x in (items.ids, items.words, items.answers)), items.vocabulary)
-        if full:
-            parts.append(_search_block(docs, items, item_type))
+    item_type = dict(benchmark.dtypes)[item_col]
+    parts = [_search_block(docs, Items.of(block), item_type)
+             for block in item_blocks([(i, text, answer or "") for i, text, answer in rows])]
     found = parts[0] if parts else spark.createDataFrame([], f"id long, item_id {item_type}, cosine double, shared double, "
                                                              "answer double, word long")
     for part in parts[1:]:

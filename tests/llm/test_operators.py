@@ -140,6 +140,12 @@ def test_leaks_of_a_large_benchmark(spark):
     assert leaked(spark, texts, items) == {(i, 11 * i) for i in range(100)}
 
 
+def test_leaks_of_long_items(spark):
+    items = [words(300 + i, 150 * (i + 1)) for i in range(6)]
+    texts = [f"{words(i, 37)} {items[i % 6]} {words(900 + i, 45)}" for i in range(12)] + [words(77, 400)]
+    assert leaked(spark, texts, items) == {(i, i % 6) for i in range(12)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     pick = random.Random(3)
 
