@@ -6,7 +6,9 @@ same in every process: a polynomial over the word's bytes, mixed at the end.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +67,19 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = last
 
 
-def word_spans(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every run of ``inside`` bytes, none across rows, and each row's first run (n + 1, from 0)."""
+def word_spans(inside: np.ndarray, ends: np.ndarray,
+               breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of ``inside`` bytes, none across rows, and each row's first run (n + 1, from 0).
+
+    Runs also end at the positions in ``breaks``.
+    """
     if not len(inside):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(ends), np.int64)
     cut = np.zeros(len(inside) + 1, bool)
     cut[ends] = True
+    if breaks is not None:
+        cut[breaks] = True
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     stops[:-1] &= ~inside[1:] | cut[1:-1]
@@ -121,12 +129,58 @@ def text_shingles(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]
 _LETTER = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
+#: Scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai, kana, Bopomofo, Han and Yi.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x2E80, 0x2FDF),
+             (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA9E0, 0xA9FF),
+             (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
+#: Invisible characters within words: soft hyphen, and the joiners of Persian and Indic scripts.
+_JOINERS = (0x00AD, 0x200C, 0x200D)
+_BETWEEN, _WORD, _MARK, _ALONE, _ALONE_MARK = range(5)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """Part that each character beyond ASCII plays in tokens."""
+    groups = "".join(unicodedata.category(chr(i))[0] for i in range(0x110000)).encode()
+    groups = np.frombuffer(groups, np.uint8)
+    kinds = np.where(np.isin(groups, list(b"LN")), _WORD, np.where(groups == ord("M"), _MARK, _BETWEEN)).astype(np.uint8)
+    for low, high in _UNSPACED:
+        part, letters = kinds[low:high + 1], groups[low:high + 1] == ord("L")
+        part[letters] = _ALONE
+        part[part == _MARK] = _ALONE_MARK
+    kinds[0x3007] = _ALONE  # the Han zero counts as a number
+    kinds[list(_JOINERS)] = _MARK
+    return kinds
+
+
+def _split_scripts(data: np.ndarray, inside: np.ndarray) -> np.ndarray | None:
+    """Take punctuation beyond ASCII out of ``inside``; gives where tokens of scripts without spaces begin and end."""
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return None
+    head = data[lead]
+    size = 2 + (head >= 0xE0) + (head >= 0xF0)
+    code = head.astype(np.int32) & (0x7F >> size)
+    for i in range(1, 4):
+        more = size > i
+        code[more] = code[more] << 6 | data[lead[more] + i] & 0x3F
+    kind = _kinds()[code]
+    between = kind == _BETWEEN
+    for i in range(4):
+        inside[lead[between & (size > i)] + i] = False
+    alone, after = kind >= _ALONE, lead + size
+    marked = np.zeros(len(lead), bool)  # a mark follows and belongs to the same token
+    marked[:-1] = (after[:-1] == lead[1:]) & ((kind[1:] == _MARK) | (kind[1:] == _ALONE_MARK))
+    return np.concatenate((lead[kind == _ALONE], after[alone & ~marked]))
+
 
 def token_spans(data: np.ndarray, ends: np.ndarray) -> tuple[SpanHasher, np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of a block without punctuation, and a hasher that ignores the case of A to Z.
 
-    A token is a run of ASCII letters and digits and of any other characters
-    beyond ASCII. Gives the hasher, starts, ends and each row's first token.
+    A token is a run of letters, digits and their marks. In scripts written
+    without spaces, each letter with its marks is a token. Gives the hasher,
+    starts, ends and each row's first token.
     """
-    starts, stops, first = word_spans(_LETTER[data], ends)
+    inside = _LETTER[data]
+    starts, stops, first = word_spans(inside, ends, _split_scripts(data, inside))
     return SpanHasher(_LOWER[data]), starts, stops, first

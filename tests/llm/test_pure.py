@@ -17,7 +17,7 @@ from creditlake.llm.personal_data import _EMAIL, emails, known_spans
 from creditlake.llm.recurrent import RecurrentClassifier
 from creditlake.llm.token_files import TokenFile, TokenFileWriter, tokenizer_file, write_bytes
 from creditlake.llm.url_rules import RuleIndex, build_rule_index
-from creditlake.llm.words import text_shingles
+from creditlake.llm.words import text_blocks, text_shingles, token_spans
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,16 @@ def test_shingles_are_runs_of_five_words():
     assert found[0] == found[1] and not set(found[0]) & set(found[5])
 
 
+def test_tokens_of_all_scripts():
+    cases = {"Don't «naïve» – cœur…l’été": ["Don", "t", "naïve", "cœur", "l", "été"], "你好,世界。ok": ["你", "好", "世", "界", "ok"],
+             "カタ、ab漢c": ["カ", "タ", "ab", "漢", "c"], "ที่นี่": ["ที่", "นี่"], "हिन्दी है।": ["हिन्दी", "है"], "e\u0301t 𠀀𠀁 😀x": ["e\u0301t", "𠀀", "𠀁", "x"],
+             "한국어 ٣٤، да": ["한국어", "٣٤", "да"], "": [], "é": ["é"], "世": ["世"]}
+    (_, data, ends), = text_blocks(pa.array(list(cases), pa.string()))
+    _, starts, stops, first = token_spans(data, ends)
+    found = [bytes(data[a:b]).decode() for a, b in zip(starts, stops, strict=True)]
+    assert [found[a:b] for a, b in zip(first[:-1], first[1:], strict=True)] == list(cases.values())
+
+
 def test_fingerprints_estimate_jaccard():
     random = np.random.default_rng(4)
     for shared, own in ((400, 50), (40, 10), (3000, 3000), (1, 0)):
