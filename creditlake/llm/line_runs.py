@@ -1,15 +1,17 @@
 """Removal of repeated runs of lines, in DataFrame functions only.
 
-A *stretch* begins at a line and takes in the lines after it until it holds
-``MIN_CHARS`` characters, so a long line is a stretch of its own and short lines
-count only together with their neighbours. A line is deleted when a stretch that
-holds it occurred before, in an earlier document or further up in the same one.
+A *stretch* begins at a line and takes in the lines after it, or those before it,
+until it holds ``MIN_CHARS`` characters, so a long line is a stretch of its own and
+short lines count only together with their neighbours. A line is deleted when a
+stretch that holds it occurred before, in an earlier document or further up in the
+same one.
 
 Winnowing keeps the work small: the lowest line hash of a stretch is its
 fingerprint, equal stretches have equal fingerprints, and only lines whose hash is
 the minimum of some stretch are counted. Where a fingerprint repeats, the matching
-positions are joined, whole stretches are compared, and matching stretches that
-overlap extend each other up and down into the run that is deleted.
+positions are joined and whole stretches are compared. The stretches down from and
+up from each line of a repeated run cover all of it, to its first and last line, so
+matches need not be extended line by line.
 """
 
 from __future__ import annotations
@@ -36,25 +38,31 @@ def stretches(lines: Column, least: int = MIN_CHARS) -> Column:
     Each has ``at`` (its first line, from 0), ``n`` (characters), ``size`` (lines),
     ``print`` (fingerprint) and ``whole`` (hash of all its lines).
 
-    White space at the ends of a line is ignored, and blank lines are part of the
-    stretch around them. A stretch spans at most ``2 * least`` lines, blank ones
-    included; the last lines of a text that fall short of ``least`` start none.
+    White space at the ends of a line is ignored, and blank lines count as lines
+    without characters. A stretch spans at most ``2 * least`` lines, blank ones
+    included; where a text ends before ``least`` characters there is none.
     """
     def line(text: Column) -> Column:
         return bound(F.trim(text), lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("h")))
 
-    def found(rows: Column) -> Column:
-        return F.filter(F.transform(rows, lambda row, at: F.when(row["n"] > 0, stretch(rows, row, at))),
-                        lambda x: x["n"] >= least)
+    def found(rows: Column, seed: int) -> Column:
+        return F.filter(F.transform(rows, lambda row, at: stretch(rows, row, at, seed)), lambda x: x["n"] >= least)
 
-    def stretch(rows: Column, row: Column, at: Column) -> Column:
+    def stretch(rows: Column, row: Column, at: Column, seed: int) -> Column:
         alone = _stretch(at, row["n"], F.lit(1), row["h"], F.xxhash64(row["h"]))
-        start = _stretch(at, F.lit(0), F.lit(0), F.lit(None).cast("long"), F.lit(17).cast("long"))
+        start = _stretch(at, F.lit(0), F.lit(0), F.lit(None).cast("long"), F.lit(seed).cast("long"))
+        # Blank lines are too common for a fingerprint.
         more = F.aggregate(F.slice(rows, at + 1, 2 * least), start, lambda s, x: F.when(s["n"] >= least, s).otherwise(
-            _stretch(at, s["n"] + x["n"], s["size"] + 1, F.least(s["print"], x["h"]), F.xxhash64(s["whole"], x["h"]))))
+            _stretch(at, s["n"] + x["n"], s["size"] + 1, F.least(s["print"], F.when(x["n"] > 0, x["h"])),
+                     F.xxhash64(s["whole"], x["h"]))))
         return F.when(row["n"] >= least, alone).otherwise(more)
 
-    return bound(F.transform(lines, line), found)
+    def upward(rows: Column) -> Column:
+        # A line that is long enough is the same stretch in both directions.
+        return F.transform(F.filter(found(F.reverse(rows), 19), lambda x: x["size"] > 1), lambda x: _stretch(
+            F.size(rows) - x["at"] - x["size"], x["n"], x["size"], x["print"], x["whole"]))
+
+    return bound(F.transform(lines, line), lambda rows: F.concat(found(rows, 17), upward(rows)))
 
 
 def _stretch(at: Column, n: Column, size: Column, print_: Column, whole: Column) -> Column:

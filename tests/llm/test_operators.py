@@ -76,6 +76,23 @@ def test_repeated_lines_go_after_their_first_place(docs, texts):
     assert {i for i, row in found.items() if row.removed} == {10, 13}
 
 
+def test_repeated_runs_of_lines_equal_brute_force(spark):
+    pick, lines = random.Random(8), ["", "a", "bc", "def", "ghij", "klmno", "pqrstuvwxyz"]
+    texts = [pick.choices(lines, k=pick.randint(1, 12)) for _ in range(60)] + [["pqrstuvwxyz!", "a", "end", ""]] * 2
+    seen, gone = set(), [set() for _ in texts]
+    for i, text in enumerate(texts):
+        for start in range(len(text)):
+            runs = [(tuple(text[start:end]), range(start, end)) for end in range(start + 1, len(text) + 1)]
+            for run, places in runs:
+                if sum(map(len, run)) >= 10 and run in seen:
+                    gone[i].update(places)
+            seen.update(run for run, _ in runs)
+    found = by_id(remove_repeated_lines(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)],
+                                                              "doc_id long, text string"), least=10))
+    assert [found[i].removed for i in range(len(texts))] == [sorted(x) for x in gone]
+    assert found[61].removed == [0, 1, 2, 3]
+
+
 def test_token_files_round_trip(docs, texts):
     found, start = by_id(read_token_files(write_token_files(docs, tokenizer_file()))), 0
     tokenizer = Tokenizer.from_file(tokenizer_file())
