@@ -1,10 +1,9 @@
-"""Near-duplicate documents: an LSH forest over MinHash signatures, then exact Jaccard similarity.
+"""Near-duplicate documents: MinHash signatures hashed in bands, then exact Jaccard similarity.
 
-Every tree of the forest sorts the documents by a signature of its own. Documents
-that share a long prefix in some tree are alike; prefixes are shortened until a
-pair at the threshold meets in at least one tree with the target recall. Pairs
-that meet are compared by their whole shingle sets, and linked documents form a
-class.
+Every tree puts documents that share a prefix of its own signature into one
+bucket. All trees use the same prefix length, the longest at which a pair at the
+threshold meets in at least one tree with the target recall. Pairs that meet are
+compared by their whole shingle sets, and linked documents form a class.
 
 Texts with equal shingle sets are collapsed first. Small buckets give pairs; the
 documents of large buckets are joined into families that are compared block
@@ -30,7 +29,7 @@ from creditlake.session import ship_package
 
 #: Jaccard similarity of shingle sets from which two documents are near duplicates.
 THRESHOLD = 0.8
-#: Trees of the forest, longest prefix that they sort by, and share of pairs at the threshold to be found.
+#: Trees, longest prefix that their buckets can share, and share of pairs at the threshold to be found.
 TREES, DEPTH, RECALL = 40, 32, 0.999
 #: Bins of the signature that the trees draw their values from.
 BINS = 512
