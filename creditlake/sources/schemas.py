@@ -97,6 +97,14 @@ def raw_schema(topic: str) -> T.StructType:
     return T.StructType(EVENT_HEADER + PAYLOAD_FIELDS[topic] + PARTITION_FIELDS)
 
 
+LOAN_BOOKINGS_SCHEMA = T.StructType([
+    T.StructField("loan_id", T.StringType()),
+    T.StructField("application_event_id", T.StringType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("disbursed_at", T.TimestampNTZType()),
+    T.StructField("disbursed_amount", T.DoubleType()),
+])
+
 TOPIC_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("topic", T.StringType()),

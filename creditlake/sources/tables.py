@@ -65,6 +65,10 @@ def read_raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     return {t: read_raw(spark, table_path(tables_dir, t), t) for t in S.RAW_TABLES}
 
 
+def read_loan_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "loan_bookings"), S.LOAN_BOOKINGS_SCHEMA)
+
+
 def read_topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "topic_lines"), S.TOPIC_LINES_SCHEMA)
 

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["loan_applications", "repayments", "behavioral_signals", "topic_lines",
-          "feature_requests", "model_runs", "model_scores"]
+          "feature_requests", "model_runs", "model_scores", "loan_bookings"]
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:
