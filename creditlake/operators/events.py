@@ -143,16 +143,20 @@ def judge_lines(lines: DataFrame, topic: str | None = None) -> DataFrame:
     return out
 
 
-def landed_rows(judged: DataFrame, topic: str) -> DataFrame:
-    """Raw-table rows of the valid lines, defaults filled, year/month derived."""
+def landed_rows(judged: DataFrame, topic: str, new_id: Column | None = None,
+                landed_at: Column | None = None) -> DataFrame:
+    """Raw-table rows of the valid lines, defaults filled, year/month derived.
+
+    Events without an id or time get ``new_id`` and ``landed_at``, by default a new UUID and the present.
+    """
     v = F.col("payload")
     header = [
-        F.coalesce(F.try_variant_get(v, "$.event_id", "string"), F.expr("uuid()"))
+        F.coalesce(F.try_variant_get(v, "$.event_id", "string"), new_id if new_id is not None else F.expr("uuid()"))
         .alias("event_id"),
         F.coalesce(F.try_variant_get(v, "$.event_type", "string"),
                    F.lit(S.EVENT_TYPES[topic])).alias("event_type"),
         F.coalesce(_try_ts(F.try_variant_get(v, "$.timestamp", "string")),
-                   F.localtimestamp()).alias("timestamp"),
+                   landed_at if landed_at is not None else F.localtimestamp()).alias("timestamp"),
     ]
     payload = []
     for f in S.PAYLOAD_FIELDS[topic]:

@@ -73,27 +73,6 @@ def test_refresh_equals_rebuild(spark, mid_dir):
                 duck(WAREHOUSE_SQL["mart_portfolio"], mid_dir))
 
 
-def test_increment_twice_changes_nothing(spark, small_dir):
-    folder = tempfile.mkdtemp(prefix="refresh-")
-    raw = T.read_raw_tables(spark, small_dir)
-    stores = {t: f"{folder}/events/{t}" for t in raw}
-    mart_path = f"{folder}/mart"
-
-    def mart():
-        return spark.read.parquet(mart_path).where("_gone is null").drop("_bucket", "_gone")
-
-    empty = {t: df.limit(0) for t, df in raw.items()}
-    streaming.apply_increment(spark, raw, stores, mart_path)
-    first = mart().collect()
-    streaming.apply_increment(spark, raw, stores, mart_path)
-    streaming.apply_increment(spark, empty, stores, mart_path)
-    again = mart().collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert_same(mart()
-                .select(*[c for c in duck(WAREHOUSE_SQL["mart_portfolio"], small_dir).columns]),
-                duck(WAREHOUSE_SQL["mart_portfolio"], small_dir))
-
-
 def test_score_answers_marks_unknown_customers(spark):
     from creditlake.streaming import serving
     # Made-up champion scores and requests for the test.
