@@ -92,13 +92,15 @@ class LandingStore:
     def land(self, lines: DataFrame) -> None:
         """Take in all new lines of a stream with ``topic``, ``file_name``, ``line_no``, ``line_id`` and ``line``.
 
-        Lines of other topics are left out. Without new lines nothing changes.
+        Lines of other topics are left out. Without new lines the tables stay as they are. A run that
+        failed and starts again keeps its number.
         """
-        run = 1 + (self.landed_lines().agg(F.max("run")).first()[0] or 0)
+        run = 1 + self._read("runs", T.StructType.fromDDL("run int")).count()
         query = (lines.where(F.col("topic").isin(*S.RAW_TABLES)).writeStream
                  .foreachBatch(lambda batch, number: self.land_batch(batch, number, run))
                  .option("checkpointLocation", f"{self.root}/position").trigger(availableNow=True).start())
         query.awaitTermination()
+        self.spark.range(1).select(F.lit(run).alias("run")).write.mode("append").parquet(f"{self.root}/runs")
 
     def land_batch(self, batch: DataFrame, number: int, run: int) -> None:
         judged = f"{self.root}/judged/{number}"

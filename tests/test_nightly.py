@@ -78,7 +78,7 @@ def test_landing_continues_and_survives_a_crash(spark, monkeypatch):
         with pytest.raises(Exception, match="lost"):
             store.land(arrivals.stream())
     store.land(arrivals.stream())
-    assert rows_of(store.ledger()) == [(S.SIGNALS, "a", 1, 5, 1, 1, 3), (S.SIGNALS, "b", 2, 3, 1, 1, 1)]
+    assert rows_of(store.ledger()) == [(S.SIGNALS, "a", 1, 5, 1, 1, 3), (S.SIGNALS, "b", 3, 3, 1, 1, 1)]
     landed = store.raw(S.SIGNALS)
     assert sorted(r.customer_id for r in landed.collect()) == ["c1", "c1", "c2", "c3"]
     assert landed.where("event_id is null or timestamp is null or month <> date_format(timestamp, 'MM')").count() == 0
