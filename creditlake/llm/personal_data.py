@@ -23,9 +23,9 @@ from creditlake.llm.storage import stored
 from creditlake.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+# A run of digits is tried from its start only, so a long one takes no longer than others.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -49,15 +49,17 @@ def luhn(digits: str) -> bool:
 
 
 def emails(text: str) -> list[tuple[int, int]]:
-    """Spans of emails; only runs of email characters around an ``@`` are searched."""
-    found, at = [], text.find("@")
+    """Spans of emails, found from each ``@``, so that every character is looked at once."""
+    found, free, at = [], 0, text.find("@")
     while at >= 0:
+        domain = _DOMAIN.match(text, at + 1)
         start = at
-        while start and (text[start - 1].isascii() and (text[start - 1].isalnum() or text[start - 1] in "._%+-")):
+        while domain and start > free and text[start - 1].isascii() and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
             start -= 1
-        run = _EMAIL_RUN.match(text, start)
-        found += [m.span() for m in _EMAIL.finditer(text, start, run.end())]
-        at = text.find("@", run.end())
+        if start < at:
+            found.append((start, domain.end()))
+            free = domain.end()
+        at = text.find("@", at + 1)
     return found
 
 
@@ -66,7 +68,7 @@ def known_spans(text: str) -> list[Span]:
     found = [(start, 0, end) for start, end in emails(text)]
     if _DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(int(x) <= 255 for x in m.group().split("."))]
+                  if all(len(x) <= 3 and int(x or 0) <= 255 for x in re.split(r"\.0*", f".{m.group()}")[1:])]
         for kind, pattern, least, most in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
             for m in pattern.finditer(text):
                 if m.end() - m.start() < least:
