@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm.storage import stored
+from creditlake.llm.storage import small_table, stored
 from creditlake.llm.words import text_blocks, token_spans
 from creditlake.session import ship_package
 
@@ -378,7 +378,7 @@ def _search_block(docs: DataFrame, items: Items, item_type: str) -> DataFrame:
     weights[counts > COMMON * max(texts, 10)] = 0
     weights[0] = FOREIGN * (weights[1:][weights[1:] > 0].mean() if (weights[1:] > 0).any() else 1)
     basis = latent_basis(words, items, weights)
-    names = docs.sparkSession.createDataFrame(list(enumerate(items.ids)), f"item int, item_id {item_type}")
+    names = small_table(docs.sparkSession, list(enumerate(items.ids)), f"item int, item_id {item_type}")
     return (stored(search(words, items, weights, basis), "leaks").join(F.broadcast(names), "item")
             .select("id", "item_id", "cosine", "shared", "answer", "word"))
 

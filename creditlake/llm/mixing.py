@@ -23,13 +23,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm.storage import stored
+from creditlake.llm.storage import small_table, stored
 from creditlake.session import ship_package
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
+#: Documents of a group, the smallest, that exchange copies at the end.
+EXCHANGED = 128
 #: No source and no document supplies more than so many times its size.
 MOST_COPIES = 3
 #: Newton steps end at this relative error of every source's words.
@@ -97,8 +99,8 @@ def solve_multipliers(histogram: DataFrame, duals: list[_Dual], most: float) ->
         open_ones = [d for d in duals if not d.done]
         if not open_ones:
             return
-        now = spark.createDataFrame([(d.source, d.multiplier, d.words / d.documents) for d in open_ones],
-                                    "s string, multiplier double, mean double")
+        now = small_table(spark, [(d.source, d.multiplier, d.words / d.documents) for d in open_ones],
+                          "s string, multiplier double, mean double")
         share = F.col("size") / (F.col("size") + F.col("mean"))
         rate = F.exp(F.col("multiplier") * share)
         words = F.col("size") * F.col("documents")
@@ -114,7 +116,8 @@ def round_rates(group: pd.DataFrame, most: int) -> np.ndarray:
     """Whole copies for the documents of one group, whose words add up to about the group's rates.
 
     Starts from a fixed pseudo-random rounding, then gives or takes one copy of
-    the largest documents that still fit into the difference.
+    the largest documents that still fit into the difference. In a group of few documents that can
+    leave much, so the smallest ones then exchange copies, between none and the most allowed, while that helps.
     """
     size, rate = group["size"].to_numpy(np.int64), np.minimum(group["rate"].to_numpy(float), most)
     low = np.floor(rate)
@@ -125,7 +128,22 @@ def round_rates(group: pd.DataFrame, most: int) -> np.ndarray:
             extra[i], gap = True, gap - size[i]
         elif size[i] and extra[i] and size[i] / 2 <= -gap:
             extra[i], gap = False, gap + size[i]
-    return (low + extra).astype(np.int64)
+    copies = (low + extra).astype(np.int64)
+    # One copy more of one document and one less of another, either of which may be none (the last place).
+    some = np.append(np.argsort(np.where(size > 0, size, size.max(initial=0) + 1), kind="stable")[:EXCHANGED], len(size))
+    sizes, held = np.append(size, 0)[some], np.append(copies, 0)[some]
+    while True:
+        more = np.where(held[:-1] < most, sizes[:-1], 0)
+        less = np.where(held[:-1] > 0, sizes[:-1], 0)
+        rest = np.abs(gap - (np.append(more, 0)[:, None] - np.append(less, 0)))
+        i, j = np.unravel_index(rest.argmin(), rest.shape)
+        if rest[i, j] > abs(gap) - 0.5:
+            break
+        gap -= np.append(more, 0)[i] - np.append(less, 0)[j]
+        held[i] += i < len(more) and more[i] > 0
+        held[j] -= j < len(less) and less[j] > 0
+    copies[some[:-1]] = held[:-1]
+    return copies
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -153,8 +171,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         d.multiplier = math.inf if d.words and d.done else 0.0
     solve_multipliers(histogram, duals, most)
 
-    table = spark.createDataFrame(
-        [(d.source, d.words, d.target, d.multiplier, d.words / d.documents, -(-d.documents // GROUP_DOCUMENTS)) for d in duals],
+    table = small_table(
+        spark, [(d.source, d.words, d.target, d.multiplier, d.words / d.documents, -(-d.documents // GROUP_DOCUMENTS)) for d in duals],
         "s string, source_size long, target double, multiplier double, mean double, groups long")
     tilted = F.least(F.exp(F.col("multiplier") * F.col("size") / (F.col("size") + F.col("mean"))), F.lit(float(most)))
     dice = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1 << 40)) / float(1 << 40)

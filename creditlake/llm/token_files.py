@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm.bpe import PieceEncoder
-from creditlake.llm.storage import block_of, id_splits, new_folder, shuffle_partitions, stored
+from creditlake.llm.storage import block_of, id_splits, new_folder, shuffle_partitions, small_table, stored
 from creditlake.session import ship_package
 
 MAGIC, FOOTER = b"TOKFILE1", struct.Struct("<4Q")
@@ -216,7 +216,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)],
                                                  names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    listed = spark.createDataFrame(files, "file string, start long")
+    listed = small_table(spark, files, "file string, start long")
     return listed.repartition(min(len(files), shuffle_partitions(spark))).mapInArrow(read, schema)
 
 

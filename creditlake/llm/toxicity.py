@@ -155,11 +155,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(shared.value.scores(pa.array(texts, pa.string())))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
 
     return docs.withColumn("score", score(F.coalesce(F.col(text_col), F.lit(""))))
 

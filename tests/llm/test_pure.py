@@ -1,9 +1,11 @@
 """Parts of the text operators that need no Spark session."""
 
 import re
+import time
 from array import array
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,8 +14,8 @@ from hypothesis import strategies as st
 from creditlake.llm import minhash
 from creditlake.llm.bpe import PieceEncoder
 from creditlake.llm.decontamination import common_length
-from creditlake.llm.mixing import shared_targets
-from creditlake.llm.personal_data import _EMAIL, emails, known_spans
+from creditlake.llm.mixing import round_rates, shared_targets
+from creditlake.llm.personal_data import known_spans, luhn
 from creditlake.llm.recurrent import RecurrentClassifier
 from creditlake.llm.token_files import TokenFile, TokenFileWriter, tokenizer_file, write_bytes
 from creditlake.llm.url_rules import RuleIndex, build_rule_index
@@ -59,9 +61,32 @@ def test_fingerprints_estimate_jaccard():
     assert minhash.likeness(b"", b"") == 1 and minhash.likeness(b"", one) == 0
 
 
-@given(st.text(alphabet="ab1.@-_ é", max_size=40))
-def test_emails_match_the_whole_pattern(text):
-    assert emails(text) == [m.span() for m in _EMAIL.finditer(text)]
+def plain_spans(text):
+    """Known forms by one pattern each."""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+              if all(int(x) <= 255 for x in m[0].split("."))]
+    for kind, pattern, least, most in ((2, r"[0-9]([\x20-]?[0-9])+", 14, 19), (3, r"\+[0-9][\x20().0-9-]+[0-9]", 10, 15)):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if least <= len(digits) <= most and (kind == 3 or luhn(digits)):
+                found.append((m.start(), kind, m.end()))
+    return sorted(found)
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(["a", "b1", ".", "@", "-", "_", " ", "é", "+", "00", "255", "256", "1", "4111", "411111111111111", "(", ")", "1.2.3.4", "a@b.c"]),
+                max_size=14).map("".join))
+def test_known_spans_equal_the_plain_patterns(text):
+    assert known_spans(text) == plain_spans(text)
+
+
+@pytest.mark.parametrize("text", ["7" * 1_000_000 + ".1.1.1", "1." * 500_000, "a" * 1_000_000 + "@", "a@" * 500_000, "a@b.c" + "d" * 1_000_000,
+                                  "+1" * 500_000, "+1" + "(" * 1_000_000, "1 " * 500_000])
+def test_long_runs_take_little_time(text):
+    start = time.process_time()
+    assert len(known_spans(text)) <= 250_000
+    assert time.process_time() - start < 2
 
 
 def test_known_spans():
@@ -82,6 +107,14 @@ def test_common_length_is_the_longest_common_subsequence():
         assert common_length(a, b) == table[-1, -1]
 
 
+def test_few_documents_still_meet_their_target():
+    sizes = np.array([700, 410, 333, 290, 120, 77, 31, 9])
+    for target in (900, 2500, 4100):
+        group = pd.DataFrame({"size": sizes, "rate": target / sizes.sum(), "dice": np.linspace(0.1, 0.9, 8)})
+        copies = round_rates(group, 3)
+        assert abs((copies * sizes).sum() - target) <= 0.02 * target and copies.min() >= 0 and copies.max() <= 3
+
+
 def test_targets_share_all_words_below_the_limit():
     assert shared_targets([100, 100, 100], [5, 2, 1]) == pytest.approx([187.5, 75, 37.5])
     assert shared_targets([10, 100, 100], [5, 2, 1]) == pytest.approx([30, 120, 60])
