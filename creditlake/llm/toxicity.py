@@ -9,6 +9,7 @@ toxic window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,17 +133,29 @@ def train(texts: list[str], labels: list[int], passes: int = 3) -> ToxicityModel
     return model
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "toxic", most: int = TRAINING_DOCUMENTS) -> tuple[list[str], list[int]]:
-    """Texts and labels of at most ``most`` documents of each class, the lowest by hashed id."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """A model of at most ``most`` labelled documents of each class, the lowest by hashed id.
+
+    One task trains it; only the finished model comes to the driver.
+    """
+    ship_package(docs.sparkSession)
     chosen = None
     for value in (0, 1):
         part = (labels.where(F.col(label_col) == value).select(id_col, label_col)
                 .orderBy(F.xxhash64(id_col), id_col).limit(most))
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).orderBy(id_col)
-            .select(text_col, label_col).collect())
-    return [row[0] or "" for row in rows], [row[1] for row in rows]
+    rows = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(chosen), id_col)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known = [], []
+        for batch in batches:
+            texts += batch["text"].to_pylist()
+            known += batch["label"].to_pylist()
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(train(texts, known))]})
+    found = (rows.repartition(1).sortWithinPartitions(id_col).select("text", F.col(label_col).alias("label"))
+             .mapInArrow(fit, "model binary").first())
+    return pickle.loads(found.model) if found else train([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -171,6 +184,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model of the labels outside the held-out third."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out())
-    model = train(*training_rows(docs, labels))
+    model = learn_toxicity(docs, labels)
     return (score_toxicity(docs, model)
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")))
