@@ -15,7 +15,7 @@ from creditlake.llm.mixing import mix_sources
 from creditlake.llm.near_duplicates import near_duplicate_classes
 from creditlake.llm.storage import stored
 from creditlake.llm.token_files import read_token_files, tokenizer_file, write_token_files
-from creditlake.llm.toxicity import TOXIC_FROM, score_toxicity, train, training_rows
+from creditlake.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -26,8 +26,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose most toxic window stays below the threshold."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    model = train(*training_rows(docs, labels))
-    return score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM).select(docs.columns)
+    return score_toxicity(docs, learn_toxicity(docs, labels)).where(F.col("score") < TOXIC_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
