@@ -143,3 +143,31 @@ def test_standard_scale_laws(spark, mid_dir):
         assert abs(stats[f"m_{c}"]) < 1e-9
         assert stats[f"s_{c}"] == pytest.approx(1.0) or stats[f"s_{c}"] == pytest.approx(0.0)
     assert scaled.where("split = 'test' and synthetic").count() == 0
+
+
+def test_exact_neighbours_skip_distant_cells(spark):
+    """Points made up for this test, with ties, equal points and gaps."""
+    draw = np.random.default_rng(8)
+    x = np.round(draw.normal(size=(600, 4)) * [1000, 300, 2, 1], 1)
+    x[40:60] = x[0]
+    x[100:300, 3] = 0
+    x[draw.integers(0, 600, 12), draw.integers(0, 4, 12)] = np.nan
+    names = ["a", "b", "c", "d"]
+    points = spark.createDataFrame([(i, *[None if np.isnan(v) else float(v) for v in row]) for i, row in enumerate(x)],
+                                   "pid long, a double, b double, c double, d double")
+    difference = (x[:, None] - x[None]) ** 2
+    present = (~np.isnan(difference)).sum(axis=2)
+    distance = np.nansum(difference, axis=2) * 4 / present
+    np.fill_diagonal(distance, np.inf)
+    found = {}
+    for r in knn.exact_neighbours(points, 5, names, block_rows=20).collect():
+        found.setdefault(r["pid"], []).append((r["j"], r["rid"]))
+    for i in range(600):
+        order = np.lexsort((np.arange(600), distance[i]))[:5]
+        assert [rid for _, rid in sorted(found[i])] == order.tolist(), i
+
+    cells = knn._grid(points.dropna(), names, 20).cache()
+    own = knn._best_k(knn._blocked_candidates(cells, cells, 5, names, 20), 5)
+    number = cells.select("grp").distinct().count()
+    assert number >= 25
+    assert knn.distant_visits(cells, own, 5, names).count() < 0.35 * number * cells.count()
