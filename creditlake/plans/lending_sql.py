@@ -88,7 +88,53 @@ SELECT fixed_columns, {', '.join(_SEGMENTS)}, customers, delinquency_rate, total
 WHERE NOT EXISTS (SELECT 1 FROM losing w WHERE w.fixed_columns <> s.fixed_columns AND {_WIDER})
 """
 
+# Payments are looked up again for every month end.
+TAPE_CTES = LOAN_CTES + """,
+grid AS (
+  SELECT l.*, CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
+  FROM loans l, LATERAL (SELECT unnest(generate_series(date_trunc('month', disbursed_at), TIMESTAMP '2026-09-01', INTERVAL 1 MONTH)) AS m)),
+known AS (
+  SELECT g.loan_id, g.month_end, count(p.event_id) AS payments, coalesce(sum(p.amount_paid), 0) AS collected
+  FROM grid g LEFT JOIN (
+    SELECT e.month_end, r.event_id, arg_max(r.loan_id, r."timestamp") AS loan_id, arg_max(coalesce(r.amount_paid, 0), r."timestamp") AS amount_paid
+    FROM (SELECT DISTINCT month_end FROM grid) e JOIN repayments r ON r."timestamp" < e.month_end + INTERVAL 1 DAY
+    GROUP BY e.month_end, r.event_id) p ON p.loan_id = g.loan_id AND p.month_end = g.month_end
+  GROUP BY g.loan_id, g.month_end),
+terms AS (
+  SELECT g.*, payments, collected, CASE WHEN loan_tenure_months >= 1 THEN greatest(loan_tenure_months - payments, 0) END AS remaining
+  FROM grid g JOIN known k ON g.loan_id = k.loan_id AND g.month_end = k.month_end),
+tape AS (
+  SELECT loan_id, month_end, customer_id, risk_grade, payments, collected, remaining,
+    disbursed_amount * remaining / loan_tenure_months AS principal_outstanding,
+    CASE WHEN remaining = 0 THEN 0 WHEN remaining IS NOT NULL AND try_cast(origination_date AS DATE) IS NOT NULL
+         THEN greatest(month_end - (try_cast(origination_date AS DATE) + CAST(30 * (payments + 1) AS INTEGER)), 0) END AS days_overdue
+  FROM terms)
+"""
+
+LOAN_TAPE_SQL = TAPE_CTES + "SELECT * FROM tape"
+
+EXPECTED_CREDIT_LOSS_SQL = TAPE_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+states AS MATERIALIZED (SELECT *, CASE WHEN days_overdue > 30 THEN 3 WHEN days_overdue > 0 THEN 2 WHEN days_overdue = 0 THEN 1 END AS s,
+                  coalesce(risk_grade, '-') AS g FROM tape),
+moves AS MATERIALIZED (SELECT a.g, a.s, count(*) AS n, count(*) FILTER (WHERE b.s = 1) / count(*) AS c, count(*) FILTER (WHERE b.s = 2) / count(*) AS l
+          FROM states a JOIN states b ON a.loan_id = b.loan_id AND b.month_end = last_day(a.month_end + INTERVAL 1 DAY)
+          WHERE a.remaining > 0 AND a.s < 3 AND b.s IS NOT NULL GROUP BY a.g, a.s),
+ahead AS (
+  SELECT g, s, 0 AS months, CAST(s = 1 AS DOUBLE) AS c, CAST(s = 2 AS DOUBLE) AS l FROM (SELECT DISTINCT g FROM states), range(1, 3) r(s)
+  UNION ALL
+  SELECT a.g, a.s, months + 1, a.c * coalesce(x.c, 1) + a.l * coalesce(y.c, 0), a.c * coalesce(x.l, 0) + a.l * coalesce(y.l, 1)
+  FROM ahead a LEFT JOIN moves x ON x.g = a.g AND x.s = 1 LEFT JOIN moves y ON y.g = a.g AND y.s = 2 WHERE months < 60),
+open_loans AS (
+  SELECT t.*, CASE WHEN t.s = 3 THEN 1.0 WHEN t.s IS NOT NULL THEN 1 - a.c - a.l END AS p
+  FROM states t LEFT JOIN ahead a ON a.g = t.g AND a.s = t.s AND a.months = t.remaining
+  WHERE month_end = DATE '2026-09-30' AND remaining > 0)
+SELECT loan_id, risk_grade, CASE s WHEN 1 THEN 'current' WHEN 2 THEN 'late' WHEN 3 THEN 'default' END AS state,
+       principal_outstanding, p AS default_probability, p * 0.40 * principal_outstanding AS expected_loss FROM open_loans
+"""
+
 LENDING_SQL = {
+    "loan_tape": LOAN_TAPE_SQL,
+    "expected_credit_loss": EXPECTED_CREDIT_LOSS_SQL,
     "realised_returns": REALISED_RETURNS_SQL,
     "approval_cutoffs": APPROVAL_CUTOFFS_SQL,
     "feature_drift": FEATURE_DRIFT_SQL,

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from creditlake.operators import merge
 from creditlake.operators import warehouse as W
+from creditlake.operators.signals import alerts
 from creditlake.sources import schemas as S
 from creditlake.sources.tables import path_exists, stream_table
 
@@ -46,6 +47,13 @@ SIGNALS = Rollup(
      .add("max_spending_shocks", "long").add("missed_bills", "long")),
     W.behavior_rollup)
 
+#: Cash-flow alerts are kept the same way, with any number of rows per customer.
+ALERTS = Rollup(
+    S.SIGNALS,
+    (T.StructType().add("signal", "string").add("event_id", "string").add("customer_id", "string")
+     .add("raised_at", "timestamp_ntz").add("value", "double").add("previous_value", "double")),
+    alerts)
+
 
 def apply_batch(spark: SparkSession, batch: DataFrame, events_path: str, rollup_path: str,
                 touched_path: str, rollup: Rollup = REPAYMENTS, buckets: int = merge.BUCKETS) -> None:
