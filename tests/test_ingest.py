@@ -203,3 +203,14 @@ def test_partition_columns_are_padded_strings(spark):
     df = spark.createDataFrame([(datetime(2026, 3, 5, 1, 2, 3),)], "timestamp timestamp_ntz")
     row = E.add_partition_columns(df).first()
     assert (row["year"], row["month"]) == ("2026", "03")
+
+
+def test_appended_rows_join_their_month(spark, small_dir):
+    path = f"{tempfile.mkdtemp(prefix='append-')}/signals"
+    rows = T.read_raw(spark, T.table_path(small_dir, S.SIGNALS), S.SIGNALS)
+    early = F.col("timestamp") < F.lit(datetime(2026, 1, 1))
+    for part in (rows.where(early), rows.where(~early)):
+        T.append_partitioned(part, path)
+    stored = T.read_raw(spark, path, S.SIGNALS)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+    assert "PartitionFilters: [isnotnull(year" in stored.where("year = '2026'")._jdf.queryExecution().toString()
