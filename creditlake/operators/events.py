@@ -16,6 +16,8 @@ UUID, the topic's event type, the landing time).  Extra fields are ignored.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,17 +55,51 @@ def _try_ts(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), F.when(text.rlike(ISO_OFFSET), shifted).otherwise(local))
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+def parse_value(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON value, else null.
 
     A parser stops after the first value it completes, which would hide a second
-    object on the same line. Wrapped as one field among two, anything behind the
-    object breaks the syntax or adds a field.
+    one on the same line. Wrapped as one field among two, anything behind the
+    value breaks the syntax or adds a field.
     """
     wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
     fields = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
-    value = F.try_variant_get(wrapped, "$.v", "variant")
-    return F.when((F.size(fields) == 2) & _json_type(value).startswith("OBJECT"), value)
+    return F.when(F.size(fields) == 2, F.try_variant_get(wrapped, "$.v", "variant"))
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null."""
+    value = parse_value(text)
+    return F.when(_json_type(value).startswith("OBJECT"), value)
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def mend_object(payload: Column, topic: str) -> Column:
+    """The event with values put right that are only miswritten.
+
+    A text in an enum field becomes the domain value it equals apart from ASCII case and white
+    space around it. A text in a numeric or true/false field becomes the value it spells, if
+    that has the type the field needs. Everything else stays.
+    """
+    fields = S.PAYLOAD_FIELDS[topic]
+    domains = [F.lit(text) for f in fields for known in S.ENUM_DOMAINS.get(f.name, [])
+               for text in (f"{f.name}={known.lower()}", known)]
+
+    def mend(name: Column, value: Column) -> Column:
+        text = trimmed(F.try_variant_get(value, "$", "string"))
+        spelled = parse_value(text)
+        out = F.when(_json_type(value) != "STRING", value)
+        if domains:
+            known = F.try_element_at(F.create_map(*domains), F.concat(name, F.lit("="), _ascii_lower(text)))
+            out = out.when(known.isNotNull(), known.cast("variant"))
+        for kind in (T.LongType(), T.DoubleType(), T.BooleanType()):
+            out = out.when(name.isin([f.name for f in fields if f.dataType == kind]) & _has_type(_json_type(spelled), kind), spelled)
+        return out.otherwise(value)
+
+    return F.to_variant_object(F.transform_values(F.try_variant_get(payload, "$", "map<string,variant>"), mend))
 
 
 def _field_columns(topic: str) -> list[Column]:
@@ -80,6 +116,11 @@ def _type_ok_cols(kind: T.DataType, name: str) -> Column:
     if name in TIMESTAMP_FIELDS:
         text = F.try_variant_get(F.col(f"_v_{name}"), "$", "string")
         return (typ == "STRING") & _try_ts(text).isNotNull()
+    return _has_type(typ, kind)
+
+
+def _has_type(typ: Column, kind: T.DataType) -> Column:
+    """Whether a JSON type suits a field of the schema."""
     if isinstance(kind, T.LongType):
         return typ.isin(*INTEGER_TYPES)
     if isinstance(kind, T.DoubleType):
@@ -110,10 +151,12 @@ def topic_reasons(topic: str) -> Column:
     return F.array_sort(F.array_compact(F.array(*parts)))
 
 
-def _judge_topic(lines: DataFrame, topic: str) -> DataFrame:
+def _judge_topic(lines: DataFrame, topic: str, mend: bool) -> DataFrame:
     parsed = (lines.withColumn("_text", trimmed(F.col("line")))
               .where(F.length("_text") > 0)
               .withColumn("payload", parse_object(F.col("_text"))))
+    if mend:
+        parsed = parsed.withColumn("payload", mend_object(F.col("payload"), topic))
     is_object = F.coalesce(_json_type(F.col("payload")).startswith("OBJECT"), F.lit(False))
     fields = parsed.select("*", *_field_columns(topic))
     reasons = F.when(~is_object, F.array(F.lit("malformed_json"))).otherwise(topic_reasons(topic))
@@ -127,16 +170,17 @@ def _judge_topic(lines: DataFrame, topic: str) -> DataFrame:
     return judged.select(F.inline(F.array(F.struct(*judged.columns))))
 
 
-def judge_lines(lines: DataFrame, topic: str | None = None) -> DataFrame:
+def judge_lines(lines: DataFrame, topic: str | None = None, mend: bool = False) -> DataFrame:
     """Add ``payload`` (parsed line), ``valid`` and ``reasons`` to non-blank lines.
 
     ``lines`` needs a ``line`` column and, unless ``topic`` is given, a
     ``topic`` column naming each line's topic; lines of other topics are
-    dropped.  Blank lines are dropped.
+    dropped.  Blank lines are dropped.  With ``mend``, miswritten values are put
+    right first (see ``mend_object``).
     """
     if topic:
-        return _judge_topic(lines, topic)
-    parts = [_judge_topic(lines.where(F.col("topic") == t), t) for t in S.RAW_TABLES]
+        return _judge_topic(lines, topic, mend)
+    parts = [_judge_topic(lines.where(F.col("topic") == t), t, mend) for t in S.RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -67,6 +67,17 @@ def land_signal_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_events(spark, tables_dir, S.SIGNALS)
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all topic lines in a store of its own, then drain its quarantine.
+
+    One row per rejected line: whether it landed once its miswritten values were put right, and what still
+    keeps it out.
+    """
+    store = landing.LandingStore(spark, _run_folder(spark, tables_dir, "replay"))
+    store.land(T.stream_table(spark, tables_dir, "topic_lines", S.TOPIC_LINES_SCHEMA))
+    return store.replay()
+
+
 def write_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every stored repayment row as a JSON line under a topic folder."""
     repayments = T.read_raw(spark, T.table_path(tables_dir, S.REPAYMENTS), S.REPAYMENTS)

@@ -13,7 +13,7 @@ from creditlake.operators.living_mart import START, LivingMart
 from creditlake.session import dataset_root
 from creditlake.sources import schemas as S
 from creditlake.sources import tables as T
-from creditlake.streaming.landing import LANDING, LandingStore
+from creditlake.streaming.landing import LANDING, SEED, LandingStore
 
 REPORT = ("customer_id string, new_customer boolean, events_landed long, was_delinquent int, is_delinquent int, "
           "max_dpd long, risk_adjusted_return double")
@@ -34,20 +34,24 @@ class NightlyStore:
     def run(self, lines: DataFrame) -> DataFrame:
         """Land a stream's new lines, refresh the mart, and report each mart customer named in a landed line.
 
-        What an earlier run landed without finishing its refresh is refreshed and reported too. A run
-        that finds nothing new changes nothing and reports no one.
+        What an earlier run landed without finishing its refresh is refreshed and reported too, as are lines
+        that landed from the quarantine since. A run that finds no new lines changes nothing and reports no one.
         """
         self.landing.land(lines)
         finished = f"{self.root}/finished"
-        done = T.load_table(self.spark, finished).agg(F.max("version")).first()[0] if T.path_exists(self.spark, finished) else START
-        version = self.landing.landed_lines().agg(F.max(LANDING)).first()[0]
+        done, replayed = START, SEED
+        if T.path_exists(self.spark, finished):
+            runs = self.spark.read.schema("version long, replay long").parquet(finished)
+            done, replayed = runs.agg(F.max("version"), F.coalesce(F.min("replay"), F.lit(SEED))).first()
+        version, replay = self.landing.landed_lines().agg(F.max(LANDING), F.least(F.min(LANDING), F.lit(SEED))).first()
         if version is None or version <= done:
             return self.spark.createDataFrame([], REPORT)
-        fresh = {t: self.landing.raw(t).where(F.col(LANDING) > done).drop(LANDING) for t in S.RAW_TABLES}
+        new = (F.col(LANDING) > done) | F.col(LANDING).between(replay, replayed - 1)
+        fresh = {t: self.landing.raw(t).where(new).drop(LANDING) for t in S.RAW_TABLES}
         self.mart.refresh(fresh, version)
         T.save_table(self._report(fresh, version), f"{self.root}/reports/{version}")
         T.save_table(reports.portfolio_summary(self.mart.read()), f"{self.root}/summaries/{version}")
-        self.spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(finished)
+        self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(replay).cast("long").alias("replay")).write.mode("append").parquet(finished)
         return T.load_table(self.spark, f"{self.root}/reports/{version}")
 
     def _report(self, fresh: dict[str, DataFrame], version: int) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +70,8 @@ def read_quarantine(spark: SparkSession, paths: LandingPaths) -> DataFrame:
 LANDING = "landing"
 #: Landing of the rows that a store starts with.
 SEED = -1
+#: Lines landed from the quarantine count down from here, one landing per replay.
+FIRST_REPLAY = SEED - 1
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,33 @@ class LandingStore:
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("valid").isNull()).alias("blank"),
             F.count_if(~F.col("valid")).alias("quarantined"), F.count_if("valid").alias("landed")), "ledger", number)
 
-    def _write(self, rows: DataFrame, table: str, landing: int, partitions: list[str] | None = None) -> None:
+    def replay(self) -> DataFrame:
+        """Mend miswritten values in the quarantine, land what is valid then, and report every line that waited.
+
+        Lines that still fail stay in the quarantine as they came, with the reasons that are left. The mended
+        lines are stored first and everything is written from that copy, so a replay that failed
+        half-way and starts again lands each line once.
+        """
+        number = self._read("replays", T.StructType.fromDDL("replay int")).count()
+        landing, mended = FIRST_REPLAY - number, f"{self.root}/mended/{number}"
+        if not path_exists(self.spark, f"{mended}/_SUCCESS"):
+            (E.judge_lines(self.quarantine(), mend=True)
+             .withColumns({"new_id": F.expr("uuid()"), "landed_at": F.localtimestamp()})
+             .write.mode("overwrite").parquet(mended))
+        rows = self.spark.read.parquet(mended)
+        for topic in S.RAW_TABLES:
+            landed = E.landed_rows(rows.where(F.col("topic") == topic), topic, F.col("new_id"), F.col("landed_at"))
+            self._write(landed, f"raw/{topic}", landing, ["year", "month"])
+        # Landed lines stay without reasons: a landing whose lines all went would not be overwritten.
+        self._write(rows.select("topic", "file_name", "line_no", "line_id", "line", "reasons", LANDING),
+                    "quarantine", F.col(LANDING))
+        self._write(rows.where("valid").groupBy("topic", "file_name").agg(F.count(F.lit(1)).alias("landed")).select(
+            "topic", "file_name", F.lit(None).cast("int").alias("run"), F.lit(0).cast("long").alias("lines"),
+            F.lit(0).cast("long").alias("blank"), (-F.col("landed")).alias("quarantined"), "landed"), "ledger", landing)
+        self.spark.range(1).select(F.lit(number).alias("replay")).write.mode("append").parquet(f"{self.root}/replays")
+        return rows.select("line_id", "topic", F.col("valid").alias("landed"), F.col("reasons").alias("reasons_left"))
+
+    def _write(self, rows: DataFrame, table: str, landing: int | Column, partitions: list[str] | None = None) -> None:
         parts = [*(partitions or []), LANDING]
         (rows.withColumn(LANDING, F.lit(landing)).hint("rebalance", *parts).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{self.root}/{table}"))
@@ -134,9 +162,10 @@ class LandingStore:
         return self._read(f"raw/{topic}", T.StructType([*S.raw_schema(topic).fields, T.StructField(LANDING, T.LongType())]))
 
     def quarantine(self) -> DataFrame:
-        """Rejected lines with their reasons."""
+        """Rejected lines with the reasons that keep them out."""
         return self._read("quarantine", T.StructType.fromDDL(
-            "topic string, file_name string, line_no int, line_id long, line string, reasons array<string>, landing long"))
+            "topic string, file_name string, line_no int, line_id long, line string, reasons array<string>, landing long")
+            ).where(F.size("reasons") > 0)
 
     def landed_lines(self) -> DataFrame:
         """What each landing took from each file."""

@@ -154,3 +154,55 @@ def test_one_nightly_run_or_several(spark, small_dir):
         assert (r.new_customer, r.events_landed, r.is_delinquent, r.max_dpd, r.risk_adjusted_return) == (
             customer not in old, lines_of[customer], new[customer].is_delinquent, new[customer].max_dpd, new[customer].risk_adjusted_return)
         assert r.was_delinquent == (old[customer].is_delinquent if customer in old else None)
+
+
+def test_replay_lands_miswritten_lines_once(spark, monkeypatch):
+    arrivals, store = Arrivals(spark), NightlyStore(spark, tempfile.mkdtemp(prefix="replay-"), 4)
+    store.start({t: spark.createDataFrame([], S.raw_schema(t)) for t in S.RAW_TABLES})
+    payment = {"event_id": "p", "event_type": "repayment", "timestamp": "2026-09-01T00:00:00", "customer_id": "c1", "loan_id": "l",
+               "emi_due_date": "2026-09-01", "emi_amount": " 1.5e2 ", "amount_paid": 150, "days_past_due": "0", "payment_mode": "\tUPI ",
+               "is_partial_payment": "false", "cumulative_missed": 0}
+    known = {f.name for f in S.PAYLOAD_FIELDS[S.REPAYMENTS]}
+    payment = {k: v for k, v in payment.items() if k in known or k.startswith("e") or k == "timestamp"}
+    payment |= {f.name: 0 if f.dataType.typeName() == "long" else False if f.dataType.typeName() == "boolean" else 1.5
+                for f in S.PAYLOAD_FIELDS[S.REPAYMENTS] if f.name not in payment and f.dataType.typeName() != "string"}
+    signals = lines(spark, "a", signal("c1", num_spending_shocks=" 3 "), signal("c2", num_spending_shocks="3.0"), "{broken",
+                    signal("c3", cash_flow_ratio="0.5", missed_bill_payments="1 2"), signal("c4", customer_id=7), signal("c5"),
+                    signal("c6", num_spending_shocks=3.0), signal("c7", cash_flow_ratio="NaN"))
+    payments = spark.createDataFrame([(20, S.REPAYMENTS, "b", 1, json.dumps(payment)),
+                                      (21, S.REPAYMENTS, "b", 2, json.dumps(payment | {"payment_mode": "U PI"}))], S.TOPIC_LINES_SCHEMA)
+    arrivals.add(signals.unionByName(payments))
+    store.run(arrivals.stream())
+    landing = store.landing
+    before = {r.line_id: set(r.reasons) for r in landing.quarantine().collect()}
+
+    write = LandingStore._write
+
+    def fail_at_the_quarantine(self, rows, table, *rest):
+        if table == "quarantine":
+            raise RuntimeError("lost")
+        write(self, rows, table, *rest)
+    with monkeypatch.context() as patch:
+        patch.setattr(LandingStore, "_write", fail_at_the_quarantine)
+        with pytest.raises(RuntimeError, match="lost"):
+            landing.replay()
+    found = {r.line_id: (r.landed, r.reasons_left) for r in landing.replay().collect()}
+    assert found == {1: (True, []), 2: (False, ["type:num_spending_shocks"]), 3: (False, ["malformed_json"]),
+                     4: (False, ["type:missed_bill_payments"]), 5: (False, ["type:customer_id"]),
+                     7: (False, ["type:num_spending_shocks"]), 8: (False, ["type:cash_flow_ratio"]),
+                     20: (True, []), 21: (False, ["domain:payment_mode"])}
+    assert all(set(left) <= before[line] for line, (_, left) in found.items())
+    assert [(r.payment_mode, r.emi_amount) for r in landing.raw(S.REPAYMENTS).collect()] == [("upi", 150.0)]
+    assert sorted(r.customer_id for r in landing.raw(S.SIGNALS).collect()) == ["c1", "c5"]
+    assert rows_of(landing.ledger()) == [(S.SIGNALS, "a", 1, 8, 0, 6, 2), (S.REPAYMENTS, "b", 1, 2, 0, 1, 1)]
+
+    assert not any(r.landed for r in landing.replay().collect())
+    assert landing.raw(S.SIGNALS).count() == 2 and landing.quarantine().count() == 7
+    # The next nightly run counts what the replay landed, once.
+    with monkeypatch.context() as patch:
+        seen = []
+        patch.setattr(LivingMart, "refresh", lambda self, fresh, version: seen.append({t: df.count() for t, df in fresh.items()}))
+        for name in ("c", "d"):
+            arrivals.add(lines(spark, name, signal(name)))
+            store.run(arrivals.stream())
+    assert [(s[S.SIGNALS], s[S.REPAYMENTS]) for s in seen] == [(2, 1), (1, 0)]
