@@ -35,8 +35,9 @@ CORPUS_RANK = 32
 #: Items are searched in blocks of so many pieces, each over all texts. Each piece
 #: has a dimension of its own in the latent space, which keeps its cosines exact.
 PIECES = 256
-#: A word in more than this share of the documents does not enter the vectors.
-COMMON = 0.35
+#: A word in more than this share of the documents does not enter the vectors. Items with less than
+#: the second share of other words are searched apart, with all words weighing the same.
+COMMON, OTHER_WORDS = 0.35, 0.25
 #: Cosine from which a window is compared word by word.
 COSINE = 0.5
 #: Weight of a word outside the benchmark against that of the benchmark's mean word.
@@ -98,6 +99,11 @@ class Items:
         both = list(coded(pa.array(texts + [answer for _, _, answer in rows], pa.string()), vocabulary))
         return cls([i for i, _, _ in rows], both[:len(rows)], both[len(rows):], vocabulary)
 
+    def only(self, wanted: np.ndarray) -> Items:
+        """The items marked in ``wanted``."""
+        at = np.flatnonzero(wanted).tolist()
+        return Items(*[[values[i] for i in at] for values in (self.ids, self.words, self.answers)], self.vocabulary)
+
     def pieces(self) -> tuple[list[np.ndarray], np.ndarray]:
         """Word numbers of all pieces in order, and the first piece of each item."""
         counts = [piece_count(len(words)) for words in self.words]
@@ -377,8 +383,17 @@ def _search_block(docs: DataFrame, items: Items, item_type: str) -> DataFrame:
     weights = np.log((texts + 1) / (counts + 1)).astype(np.float32)
     weights[counts > COMMON * max(texts, 10)] = 0
     weights[0] = FOREIGN * (weights[1:][weights[1:] > 0].mean() if (weights[1:] > 0).any() else 1)
+    flat = np.ones_like(weights)
+    flat[0] = FOREIGN
+    plain = np.array([(weights[item] > 0).mean() < OTHER_WORDS for item in items.words])
+    parts = [_search_weighted(words, items.only(chosen), weighting, item_type)
+             for chosen, weighting in ((~plain, weights), (plain, flat)) if chosen.any()]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _search_weighted(words: DataFrame, items: Items, weights: np.ndarray, item_type: str) -> DataFrame:
     basis = latent_basis(words, items, weights)
-    names = small_table(docs.sparkSession, list(enumerate(items.ids)), f"item int, item_id {item_type}")
+    names = small_table(words.sparkSession, list(enumerate(items.ids)), f"item int, item_id {item_type}")
     return (stored(search(words, items, weights, basis), "leaks").join(F.broadcast(names), "item")
             .select("id", "item_id", "cosine", "shared", "answer", "word"))
 

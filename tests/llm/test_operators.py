@@ -157,6 +157,15 @@ def test_leaks_of_a_large_benchmark(spark):
     assert leaked(spark, texts, items) == {(i, 11 * i) for i in range(100)}
 
 
+def test_leaks_of_items_made_of_common_words(spark):
+    common, pick = words(400, 60).split(), random.Random(5)
+    items = [" ".join(pick.choices(common, k=24)), words(401, 30)]
+    texts = [" ".join(pick.sample(common + words(500 + i, 60).split(), 100)) for i in range(120)]
+    texts[:5] = [f"{text} {items[0]} {words(700, 20)}" for text in texts[:5]]
+    texts[7] += " " + items[1]
+    assert leaked(spark, texts, items) == {(i, 0) for i in range(5)} | {(7, 1)}
+
+
 def test_leaks_of_long_items(spark):
     items = [words(300 + i, 150 * (i + 1)) for i in range(6)]
     texts = [f"{words(i, 37)} {items[i % 6]} {words(900 + i, 45)}" for i in range(12)] + [words(77, 400)]
