@@ -40,10 +40,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(docs.columns))
+    """Every document as often as the mix of sources takes it; equal rows add up."""
+    halves = [F.hex(F.xxhash64(F.lit(half), *docs.columns)) for half in (1, 2)]
+    rows = docs.select(F.concat_ws("-", *halves).alias("_row"), F.struct("*").alias("_document"))
+    copies = (mix_sources(rows.select("_row", "_document.*"), "_row").where("copies > 0")
+              .groupBy("_row").agg(F.sum("copies").alias("_copies")))
+    return (rows.groupBy("_row").agg(F.first("_document").alias("_document")).join(copies.hint("shuffle_hash"), "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select("_document.*"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
