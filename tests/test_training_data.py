@@ -171,3 +171,29 @@ def test_exact_neighbours_skip_distant_cells(spark):
     number = cells.select("grp").distinct().count()
     assert number >= 25
     assert knn.distant_visits(cells, own, 5, names).count() < 0.35 * number * cells.count()
+
+
+def test_cells_stay_small_where_many_points_share_the_widest_values(spark):
+    # Made-up points: most have no balance at all and differ only in the narrow features; some lack one.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(800, 4)) * [1000, 500, 3, 2]
+    x[:600, :2] = 0
+    rows = [(i, *map(float, p[:3]), None if i % 9 == 0 else float(p[3])) for i, p in enumerate(x)]
+    names = ["a", "b", "c", "d"]
+    points = spark.createDataFrame(rows, "pid long, a double, b double, c double, d double")
+    cells = knn._grid(points, names, 40).cache()
+    assert cells.count() == 800
+    assert cells.groupBy("grp").count().agg(F.max("count")).first()[0] <= 40
+    own = knn._best_k(knn._blocked_candidates(cells, cells, 5, names, 40), 5)
+    lacking = knn.distant_visits(cells, own, 5, names).where("d is null").count()
+    assert lacking < 0.5 * cells.where("d is null").count() * cells.select("grp").distinct().count()
+
+
+def test_equal_points_are_each_others_neighbours(spark):
+    # Made-up points: 50 equal ones and 50 apart.
+    points = spark.createDataFrame([(i, 0.0 if i < 50 else float(i), None if i < 50 else 1.0) for i in range(100)],
+                                   "pid long, a double, b double")
+    found = knn.exact_neighbours(points, 3, ["a", "b"], block_rows=10).where("pid < 50").collect()
+    assert len(found) == 150
+    for r in found:
+        assert r["d2"] == 0 and r["rid"] == [i for i in range(4) if i != r["pid"]][r["j"]]
