@@ -173,6 +173,26 @@ def test_exact_neighbours_skip_distant_cells(spark):
     assert knn.distant_visits(cells, own, 5, names).count() < 0.35 * number * cells.count()
 
 
+def test_far_cells_are_left_out_in_groups(spark):
+    # Made-up boxes and points; one box is open in a feature that some of its points lack.
+    draw = np.random.default_rng(3)
+    low = draw.normal(size=(200, 3)) * 100
+    high = low + draw.random((200, 3))
+    low[7, 1], high[7, 1] = -np.inf, np.inf
+    x, reach = draw.normal(size=(50, 3)) * 100, draw.random(50) * 2000
+    x[4, 2], reach[9] = np.nan, np.inf
+    near = {(c, r) for c, rows in knn._near_boxes(knn._box_tree(np.arange(200), low, high), x, reach) for r in rows}
+    gap = np.nan_to_num(np.fmax(np.fmax(low - x[:, None], x[:, None] - high), 0))
+    assert near == {(c, r) for r, c in zip(*np.nonzero((gap**2).sum(axis=2) <= reach[:, None]))}
+
+    points = spark.range(300).select(F.col("id").alias("pid"), F.col("id").cast("double").alias("a"))
+    cells = knn._grid(points, ["a"], 10).cache()
+    own = knn._best_k(knn._blocked_candidates(cells, cells, 2, ["a"], 10), 2)
+    visits = knn.distant_visits(cells, own, 2, ["a"])
+    assert "NestedLoop" not in visits._jdf.queryExecution().toString()     # no join of all points with all cells
+    assert 0 < visits.count() < 300
+
+
 def test_cells_stay_small_where_many_points_share_the_widest_values(spark):
     # Made-up points: most have no balance at all and differ only in the narrow features; some lack one.
     rng = np.random.default_rng(4)
