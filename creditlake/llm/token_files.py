@@ -26,6 +26,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,18 +65,25 @@ def _with_end(ids: bytes, width: int, end_id: int | None) -> bytes:
     return ids if end_id is None else ids + end_id.to_bytes(width, "little")
 
 
-def train_dictionary(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str, end_id: int | None) -> bytes:
-    """Dictionary bytes from the sampled documents' ids; empty when they are too few to train on."""
+def train_dictionary(docs: DataFrame, tokenizer: Broadcast, id_col: str, text_col: str, end_id: int | None) -> bytes:
+    """Dictionary bytes from the sampled documents' ids; empty when they are too few to train on.
+
+    A task encodes the sample, so neither texts nor the tokenizer take memory of the driver.
+    """
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer.value)
+        texts = [text or "" for batch in batches for text in batch["text"].to_pylist()]
+        samples = [_with_end(ids[:SAMPLE_IDS * encoder.width], encoder.width, end_id) for ids in encoder.encode_batch(texts)]
+        try:
+            yield pa.RecordBatch.from_pylist([{"dictionary": zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()}])
+        except zstandard.ZstdError:
+            pass
+
     chosen = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS)
-    texts = [row[0] for row in docs.join(F.broadcast(chosen), id_col, "left_semi")
-             .orderBy(id_col).select(F.substring(F.col(text_col), 1, 8 * SAMPLE_IDS)).limit(SAMPLE_DOCUMENTS).collect()]
-    encoder = PieceEncoder(tokenizer_json)
-    samples = [_with_end(ids[:SAMPLE_IDS * encoder.width], encoder.width, end_id)
-               for ids in encoder.encode_batch([text or "" for text in texts])]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
-    except zstandard.ZstdError:
-        return b""
+    sample = (docs.join(F.broadcast(chosen), id_col, "left_semi").orderBy(id_col)
+              .select(F.substring(F.col(text_col), 1, 8 * SAMPLE_IDS).alias("text")).limit(SAMPLE_DOCUMENTS))
+    found = sample.mapInArrow(train, "dictionary binary").collect()
+    return bytes(found[0].dictionary) if found else b""
 
 
 class TokenFileWriter:
@@ -150,7 +158,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     with open(tokenizer_path, encoding="utf-8") as source:
         tokenizer = spark.sparkContext.broadcast(source.read())
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    dictionary = train_dictionary(docs, tokenizer.value, "id", "text", end_id)
+    dictionary = train_dictionary(docs, tokenizer, "id", "text", end_id)
     write_bytes(f"{folder}/dictionary-{xxhash.xxh64_intdigest(dictionary):016x}", dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

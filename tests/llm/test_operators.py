@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from creditlake.llm import token_files
 from creditlake.llm.decontamination import find_leaks
 from creditlake.llm.fingerprints import edited, fingerprint_edits
 from creditlake.llm.line_runs import remove_repeated_lines
@@ -203,3 +204,11 @@ def test_url_rules_prefer_the_longest(spark):
                                       lambda docs: read_token_files(write_token_files(docs, tokenizer_file()))])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_texts_are_encoded_in_tasks_only(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the tokenizer takes memory of the driver")
+    monkeypatch.setattr(token_files, "PieceEncoder", refuse)
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(50)], "doc_id long, text string")
+    assert read_token_files(write_token_files(docs, tokenizer_file())).count() == 50
